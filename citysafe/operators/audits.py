@@ -132,17 +132,17 @@ def distance_tie_points(complaints: DataFrame, areas: DataFrame) -> DataFrame:
     cands = centroid_candidates(areas)
     joined = points.join(cands, points[COMPLAINT_KEY] == cands["BoroughKey"], "inner")
     lat, lon = F.col("Latitude"), F.col("Longitude")
-    dists = F.transform(F.col("candidates"), lambda c: F.struct(
+    # Candidates sorted by (distance, file order): the tied ones form a
+    # prefix, whose length is the number of distances equal to the first.
+    ranked = F.sort_array(F.transform(F.col("candidates"), lambda c: F.struct(
         planar_distance(lat, lon, c["Latitude"], c["Longitude"]).alias("d"),
-        c["ZIPCode"].alias("z")))
-    # The least distance is its own column so the filter lambda compares
-    # against a value instead of recomputing it for every candidate.
-    with_d = (joined.select(*keys, "rows", dists.alias("_d"))
-              .withColumn("_least", F.array_min(F.transform(F.col("_d"), lambda e: e["d"]))))
-    tied = F.transform(F.filter(F.col("_d"), lambda e: e["d"] == F.col("_least")),
-                       lambda e: e["z"])
-    return (with_d.select(*keys, tied.alias("tiedZIPs"), "rows")
-            .where(F.size("tiedZIPs") >= 2)
+        c["ord"].alias("o"), c["ZIPCode"].alias("z"))))
+    with_r = joined.select(*keys, "rows", ranked.alias("_r"))
+    ds = F.transform(F.col("_r"), lambda e: e["d"])
+    ties = F.size(ds) - F.size(F.array_remove(ds, F.element_at(ds, 1)))
+    tied = F.transform(F.slice(F.col("_r"), F.lit(1), ties), lambda e: e["z"])
+    return (with_r.where(ties >= 2)
+            .select(*keys, tied.alias("tiedZIPs"), "rows")
             .select(*keys, "tiedZIPs", F.element_at("tiedZIPs", 1).alias("winner"), "rows"))
 
 
