@@ -109,11 +109,16 @@ def scores_from_terms(terms: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return terms.groupBy(*by, "ZIPCode").agg(score.alias("Safety_Score"))
 
 
+def scores_from_cells(cells: DataFrame, taxonomy: DataFrame, fanout: bool = True,
+                      by: tuple[str, ...] = ()) -> DataFrame:
+    """Scores from already counted cells (``crimeID``, ``ZIPCode``, ``X_n_i``)."""
+    return scores_from_terms(score_terms(cells, taxonomy, fanout, by), by)
+
+
 def area_scores(incidents: DataFrame, taxonomy: DataFrame, fanout: bool = True,
                 by: tuple[str, ...] = ()) -> DataFrame:
     """Safety score 0-100 per ZIP (higher is safer), ZIP 0 and unknown ZIPs included."""
-    cells = cell_counts(incidents, by)
-    return scores_from_terms(score_terms(cells, taxonomy, fanout, by), by)
+    return scores_from_cells(cell_counts(incidents, by), taxonomy, fanout, by)
 
 
 def attach_areas(scores: DataFrame, areas: DataFrame) -> DataFrame:

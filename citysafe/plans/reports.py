@@ -9,15 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citysafe.functions.timeutil import utc_day
 from citysafe.operators import audits, classify, geometry, locate, scoring, summaries
 from citysafe.sources.tables import read_areas, read_table
 
 
-def utc_date(ts):
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
-
-
 def _complaints(spark, d):
     return read_table(spark, d, "complaints")
 
@@ -172,7 +168,7 @@ def union_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_zip_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The score computed separately within each report month."""
     incidents = current_incidents(spark, tables_dir, keep=("RPT_DT",)).withColumn(
-        "month", F.trunc(utc_date(F.col("RPT_DT")), "month"))
+        "month", F.trunc(utc_day(F.col("RPT_DT")), "month"))
     return scoring.area_scores(incidents, _taxonomy(spark, tables_dir), by=("month",)).select(
         "month", "ZIPCode", "Safety_Score")
 
