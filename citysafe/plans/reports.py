@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysafe.functions.timeutil import utc_day
-from citysafe.operators import audits, classify, geometry, locate, scoring, summaries
+from citysafe.operators import audits, classify, geometry, locate, scoring, spatial, summaries
 from citysafe.sources.tables import read_areas, read_table
 
 
@@ -323,3 +323,54 @@ def taxonomy_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.approx_distinct_points(_complaints(spark, tables_dir))
+
+
+# ---- spatial analysis -----------------------------------------------------------
+
+def approx_nearest_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.approx_nearest_area(_complaints(spark, tables_dir), read_areas(spark, tables_dir))
+
+
+def centroid_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.centroid_refit(_complaints(spark, tables_dir), read_areas(spark, tables_dir))
+
+
+def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.hotspot_clusters(_complaints(spark, tables_dir))
+
+
+HOLDOUT_SEED = 20240229
+
+
+def _zip_training(spark: SparkSession, tables_dir: str):
+    """Labelled history points (known ZIP, both coordinates), split 80/20 at random."""
+    zips = read_areas(spark, tables_dir).select("ZIPCode")
+    labelled = (_history(spark, tables_dir)
+                .where(F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull())
+                .join(zips, "ZIPCode", "left_semi")
+                .select("Latitude", "Longitude", "ZIPCode"))
+    train, held = labelled.randomSplit([0.8, 0.2], seed=HOLDOUT_SEED)
+    return train, held
+
+
+def learn_zip_from_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict a ZIP for complaints whose borough text matches no centroid borough."""
+    train, _ = _zip_training(spark, tables_dir)
+    model = spatial.learn_zip_model(train)
+    keys = read_areas(spark, tables_dir).select("BoroughKey").distinct()
+    c = _complaints(spark, tables_dir).where(F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull())
+    unmatched = c.join(keys, c["BORO_NM"] == keys["BoroughKey"], "left_anti")
+    return spatial.predict_zip(unmatched.select("CMPLNT_NUM", "Latitude", "Longitude"), model)
+
+
+def learn_zip_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the learned ZIP model and of the nearest-centroid baseline."""
+    train, held = _zip_training(spark, tables_dir)
+    model = spatial.learn_zip_model(train)
+    predicted = spatial.predict_zip(held, model)
+    areas = read_areas(spark, tables_dir).select("ord", "ZIPCode", "Latitude", "Longitude")
+    scored = spatial.nearest_of_all(predicted, areas, "baselineZIP")
+    return scored.agg(
+        F.count(F.lit(1)).alias("heldOut"),
+        F.avg((F.col("predictedZIP") == F.col("ZIPCode")).cast("double")).alias("accuracy"),
+        F.avg((F.col("baselineZIP") == F.col("ZIPCode")).cast("double")).alias("baselineAccuracy"))
