@@ -53,18 +53,20 @@ def centroid_candidates(areas: DataFrame) -> DataFrame:
 
 
 def nearest_candidate(candidates: Column, lat: Column, lon: Column) -> Column:
-    """The candidate with the least (distance, ord), as a struct.
+    """The candidate with the least (distance, ord), with its ``distance``.
 
-    NULL when the array is NULL or empty, or when the point has no
-    longitude (every distance would be NULL).
+    Only a primitive array of distances is built per point; the first
+    position holding the least distance is the earliest areas row among
+    the nearest, because candidates are sorted by ``ord``. NULL when the
+    array is NULL or empty, or when the point lacks a coordinate.
     """
-    ranked = F.transform(candidates, lambda c: F.struct(
-        planar_distance(lat, lon, c["Latitude"], c["Longitude"]).alias("distance"),
-        c["ord"].alias("ord"),
-        c["ZIPCode"].alias("ZIPCode"),
-        c["Neighborhood"].alias("Neighborhood"),
-    ))
-    return F.when(lon.isNotNull() & lat.isNotNull(), F.array_min(ranked))
+    distances = F.transform(candidates, lambda c: planar_distance(lat, lon, c["Latitude"], c["Longitude"]))
+    least = F.array_min(distances)
+    pos = F.array_position(distances, least)
+    best = F.element_at(candidates, pos.cast("int"))
+    return F.when(lon.isNotNull() & lat.isNotNull() & (F.size(candidates) > 0),
+                  F.struct(least.alias("distance"), best["ord"].alias("ord"),
+                           best["ZIPCode"].alias("ZIPCode"), best["Neighborhood"].alias("Neighborhood")))
 
 
 def _place_per_row(located: DataFrame, candidates: DataFrame) -> DataFrame:
