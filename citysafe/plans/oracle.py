@@ -1,4 +1,4 @@
-"""Reference SQL of the reports, for checking them on another engine.
+"""SQL statements of what the reports return, for checking them on another engine.
 
 Each ``sql/<report>.sql`` states what the report of the same name returns,
 over views named after the tables (``complaints``, ``incident_history``,

@@ -1,4 +1,4 @@
-"""Every report that has reference SQL returns the same rows as the SQL."""
+"""Every report that has a SQL statement of its result returns the same rows as the SQL."""
 
 import pytest
 
