@@ -116,7 +116,7 @@ def zip_zero_complaints(complaints: DataFrame, areas: DataFrame) -> DataFrame:
             .groupBy("BORO_NM").agg(F.count(F.lit(1)).alias("complaints")))
 
 
-def distance_to_centroid(complaints: DataFrame, areas: DataFrame, strategy: str = "per_row") -> DataFrame:
+def distance_to_centroid(complaints: DataFrame, areas: DataFrame, strategy: str = "indexed") -> DataFrame:
     """Planar distance from each placed complaint to its assigned centroid."""
     placed = place_complaints(filter_locatable(complaints), areas, strategy)
     return (placed.where(F.col("ZIPCode") != 0)

@@ -7,17 +7,20 @@ ties go to the earliest areas row in file order. A complaint with no
 candidate, or without a longitude, is placed at ZIP 0. Recoding maps the raw
 offence code to a category id through the taxonomy; unknown codes drop.
 
-Placement is the costly step. The default plan never shuffles complaints:
-the centroids of each borough are grouped into one small array, broadcast
-by the planner, and every complaint picks its nearest entry in a single
-map-side pass. The
-alternative plan first reduces complaints to distinct points, places those,
-and joins the result back, which pays off when points repeat heavily.
+Placement is the costly step, and it never shuffles complaints. The
+centroids of each borough are grouped into one sorted array together with
+an exact grid index (``centroid_index``): each cell of a grid over the
+borough lists only the centroids that can be nearest to some point in it,
+about two per cell on real layouts. The planner broadcasts this small
+table, and every complaint searches its cell's short list in a single
+map-side pass. Strategy ``"per_row"`` searches the full array instead, and
+``"distinct_points"`` places each distinct point once and joins back,
+which pays off when points repeat heavily.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citysafe.functions.geo import planar_distance
@@ -53,26 +56,125 @@ def centroid_candidates(areas: DataFrame) -> DataFrame:
 
 
 def nearest_candidate(candidates: Column, lat: Column, lon: Column) -> Column:
-    """The candidate with the least (distance, ord), with its ``distance``.
+    """The candidate with the least (distance, ord), as one struct.
 
-    Only a primitive array of distances is built per point; the first
-    position holding the least distance is the earliest areas row among
-    the nearest, because candidates are sorted by ``ord``. NULL when the
-    array is NULL or empty, or when the point lacks a coordinate.
+    The least struct is taken in a single pass, so the whole result is one
+    expression; NULL when the array is NULL or empty, or when the point
+    lacks a coordinate.
     """
-    distances = F.transform(candidates, lambda c: planar_distance(lat, lon, c["Latitude"], c["Longitude"]))
-    least = F.array_min(distances)
-    pos = F.array_position(distances, least)
-    best = F.element_at(candidates, pos.cast("int"))
-    return F.when(lon.isNotNull() & lat.isNotNull() & (F.size(candidates) > 0),
-                  F.struct(least.alias("distance"), best["ord"].alias("ord"),
-                           best["ZIPCode"].alias("ZIPCode"), best["Neighborhood"].alias("Neighborhood")))
+    ranked = F.transform(candidates, lambda c: F.struct(
+        planar_distance(lat, lon, c["Latitude"], c["Longitude"]).alias("distance"),
+        c["ord"].alias("ord"),
+        c["ZIPCode"].alias("ZIPCode"),
+        c["Neighborhood"].alias("Neighborhood"),
+    ))
+    return F.when(lon.isNotNull() & lat.isNotNull(), F.array_min(ranked))
+
+
+# Cells per side of each borough's grid in the candidate index.
+INDEX_GRID = 32
+# Share of a borough's centroid span added on every side of its grid.
+INDEX_MARGIN = 0.25
+# Slack in degrees that covers rounding when a point's cell is computed.
+INDEX_SLACK = 1e-9
+
+
+def centroid_index(areas: DataFrame, grid: int = INDEX_GRID) -> DataFrame:
+    """Per borough key: all centroids plus a grid of short candidate lists.
+
+    Each borough's centroid bounding box (widened by ``INDEX_MARGIN``) is cut
+    into ``grid`` x ``grid`` cells. A cell lists, by position in the sorted
+    ``candidates`` array, every centroid whose least distance to the cell is
+    at most the smallest greatest distance of any centroid to the cell.
+    Every point in the cell has its nearest centroids (ties included) in
+    that list, so searching the list is exact. Points outside the grid use
+    the full array. The index is built from the areas table alone, so its
+    size is bounded by centroids x grid cells.
+    """
+    base = areas.select("BoroughKey", "ord", "ZIPCode", "Latitude", "Longitude", "Neighborhood")
+    ranked = base.withColumn("_pos", F.row_number().over(
+        Window.partitionBy("BoroughKey").orderBy("ord")).cast("int"))
+    box = ranked.groupBy("BoroughKey").agg(
+        F.min("Latitude").alias("_lat0"), F.max("Latitude").alias("_lat1"),
+        F.min("Longitude").alias("_lon0"), F.max("Longitude").alias("_lon1"))
+    span_y = F.greatest(F.col("_lat1") - F.col("_lat0"), F.lit(1e-6))
+    span_x = F.greatest(F.col("_lon1") - F.col("_lon0"), F.lit(1e-6))
+    grid_box = box.select(
+        "BoroughKey",
+        (F.col("_lat0") - span_y * INDEX_MARGIN).alias("y0"),
+        (F.col("_lon0") - span_x * INDEX_MARGIN).alias("x0"),
+        (span_y * (1 + 2 * INDEX_MARGIN) / grid).alias("hy"),
+        (span_x * (1 + 2 * INDEX_MARGIN) / grid).alias("hx"))
+    cells = grid_box.select("*", F.explode(F.sequence(F.lit(0), F.lit(grid * grid - 1))).alias("cell"))
+    gy = (F.col("cell") / grid).cast("int")
+    gx = F.col("cell") % grid
+    ry0 = F.col("y0") + gy * F.col("hy") - INDEX_SLACK
+    ry1 = F.col("y0") + (gy + 1) * F.col("hy") + INDEX_SLACK
+    rx0 = F.col("x0") + gx * F.col("hx") - INDEX_SLACK
+    rx1 = F.col("x0") + (gx + 1) * F.col("hx") + INDEX_SLACK
+    pairs = cells.join(ranked, "BoroughKey")
+    lat, lon = F.col("Latitude"), F.col("Longitude")
+    near_y = F.greatest(ry0 - lat, F.lit(0.0), lat - ry1)
+    near_x = F.greatest(rx0 - lon, F.lit(0.0), lon - rx1)
+    far_y = F.greatest(F.abs(lat - ry0), F.abs(lat - ry1))
+    far_x = F.greatest(F.abs(lon - rx0), F.abs(lon - rx1))
+    pairs = pairs.select("BoroughKey", "cell", "_pos",
+                         F.sqrt(near_y * near_y + near_x * near_x).alias("_near"),
+                         F.sqrt(far_y * far_y + far_x * far_x).alias("_far"))
+    per_cell = Window.partitionBy("BoroughKey", "cell")
+    kept = (pairs.withColumn("_bound", F.min("_far").over(per_cell))
+            .where(F.col("_near") <= F.col("_bound") + INDEX_SLACK))
+    lists = kept.groupBy("BoroughKey", "cell").agg(F.sort_array(F.collect_list("_pos")).alias("_list"))
+    grids = (lists.groupBy("BoroughKey")
+             .agg(F.sort_array(F.collect_list(F.struct("cell", "_list"))).alias("_cells"))
+             .select("BoroughKey", F.transform("_cells", lambda c: c["_list"]).alias("cells")))
+    full = centroid_candidates(areas)
+    return full.join(grid_box, "BoroughKey").join(grids, "BoroughKey")
+
+
+def _pick_nearest(df: DataFrame, positions: Column) -> DataFrame:
+    """Add ``_best``: the nearest of the listed candidate positions.
+
+    ``positions`` are 1-based indexes into the row's ``candidates`` array,
+    ascending, so the first least distance is the earliest areas row. Each
+    step is its own column so the distance array is built once per row.
+    """
+    cands = F.col("candidates")
+    lat, lon = F.col("Latitude"), F.col("Longitude")
+    with_list = df.withColumn("_list", F.when(lat.isNotNull() & lon.isNotNull(), positions))
+    with_d = with_list.withColumn("_d", F.transform(F.col("_list"), lambda p: planar_distance(
+        lat, lon, F.element_at(cands, p)["Latitude"], F.element_at(cands, p)["Longitude"])))
+    with_i = with_d.withColumn("_i", F.array_position(F.col("_d"), F.array_min(F.col("_d"))).cast("int"))
+    with_c = with_i.withColumn("_c", F.when(F.col("_i") > 0, F.element_at(
+        cands, F.element_at(F.col("_list"), F.col("_i")))))
+    best = F.when(F.col("_c").isNotNull(), F.struct(
+        F.element_at(F.col("_d"), F.col("_i")).alias("distance"), F.col("_c")["ord"].alias("ord"),
+        F.col("_c")["ZIPCode"].alias("ZIPCode"), F.col("_c")["Neighborhood"].alias("Neighborhood")))
+    return with_c.withColumn("_best", best).drop("_list", "_d", "_i", "_c")
+
+
+def _all_positions() -> Column:
+    return F.sequence(F.lit(1), F.size(F.col("candidates")))
+
+
+def _grid_positions(grid: int = INDEX_GRID) -> Column:
+    gy = F.floor((F.col("Latitude") - F.col("y0")) / F.col("hy"))
+    gx = F.floor((F.col("Longitude") - F.col("x0")) / F.col("hx"))
+    inside = (gy >= 0) & (gy < grid) & (gx >= 0) & (gx < grid)
+    return F.when(inside, F.element_at(F.col("cells"), (gy * grid + gx + 1).cast("int"))) \
+        .otherwise(_all_positions())
+
+
+def _place_indexed(located: DataFrame, areas: DataFrame) -> DataFrame:
+    index = centroid_index(areas)
+    joined = located.join(index, located[COMPLAINT_KEY] == index["BoroughKey"], "left")
+    return (_pick_nearest(joined, F.when(F.col("candidates").isNotNull(), _grid_positions()))
+            .drop("BoroughKey", "candidates", "cells", "y0", "x0", "hy", "hx"))
 
 
 def _place_per_row(located: DataFrame, candidates: DataFrame) -> DataFrame:
     joined = located.join(candidates, located[COMPLAINT_KEY] == candidates["BoroughKey"], "left")
-    best = nearest_candidate(F.col("candidates"), F.col("Latitude"), F.col("Longitude"))
-    return (joined.withColumn("_best", best)
+    return (_pick_nearest(joined, F.when(F.col("candidates").isNotNull(), _all_positions()))
             .drop("candidates", "BoroughKey"))
 
 
@@ -87,19 +189,24 @@ def _place_distinct_points(located: DataFrame, candidates: DataFrame) -> DataFra
             .select(located["*"], placed["_best"]))
 
 
-def place_complaints(located: DataFrame, areas: DataFrame, strategy: str = "per_row") -> DataFrame:
+def place_complaints(located: DataFrame, areas: DataFrame, strategy: str = "indexed") -> DataFrame:
     """Add ``ZIPCode``, ``Neighborhood`` and ``distance`` of the nearest centroid.
 
-    ``strategy`` is ``"per_row"`` (no shuffle of complaints) or
+    ``strategy`` is ``"indexed"`` (grid-indexed short lists, no shuffle of
+    complaints), ``"per_row"`` (full candidate array, no shuffle) or
     ``"distinct_points"`` (place each distinct point once, join back).
     The candidate join carries no broadcast hint: the planner broadcasts the
-    per-borough arrays while their estimated size is under
+    per-borough table while its estimated size is under
     ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution
     re-checks the real size); beyond it the join shuffles on the borough
     key and adaptive skew handling splits a borough that holds most rows.
+    The index is bounded by centroids x grid cells, independent of the
+    number of complaints.
     """
     candidates = centroid_candidates(areas)
-    if strategy == "per_row":
+    if strategy == "indexed":
+        placed = _place_indexed(located, areas)
+    elif strategy == "per_row":
         placed = _place_per_row(located, candidates)
     elif strategy == "distinct_points":
         placed = _place_distinct_points(located, candidates)
@@ -112,14 +219,14 @@ def place_complaints(located: DataFrame, areas: DataFrame, strategy: str = "per_
             .drop("_best"))
 
 
-def nearest_area(complaints: DataFrame, areas: DataFrame, strategy: str = "per_row") -> DataFrame:
+def nearest_area(complaints: DataFrame, areas: DataFrame, strategy: str = "indexed") -> DataFrame:
     """Each placeable complaint with its nearest centroid's ZIP and neighborhood."""
     placed = place_complaints(filter_locatable(complaints), areas, strategy)
     return placed.select("CMPLNT_NUM", "BORO_NM", "Latitude", "Longitude",
                          "ZIPCode", "Neighborhood")
 
 
-def locate_complaints(complaints: DataFrame, areas: DataFrame, strategy: str = "per_row") -> DataFrame:
+def locate_complaints(complaints: DataFrame, areas: DataFrame, strategy: str = "indexed") -> DataFrame:
     """The located complaint row: id, raw code, description, point, ZIP, names."""
     placed = place_complaints(filter_locatable(complaints), areas, strategy)
     return placed.select(
@@ -150,7 +257,7 @@ def project_incidents(recoded: DataFrame) -> DataFrame:
 
 
 def prepare_incidents(complaints: DataFrame, areas: DataFrame, taxonomy: DataFrame,
-                      strategy: str = "per_row", keep: tuple[str, ...] = ()) -> DataFrame:
+                      strategy: str = "indexed", keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw complaints to recoded incidents placed at their nearest centroid.
 
     Recoding is an inner join with the small taxonomy; it runs before

@@ -13,7 +13,7 @@ def city(spark):
             "complaints": fx.complaints_df(spark), "shapes": fx.shapes_df(spark)}
 
 
-@pytest.mark.parametrize("strategy", ["per_row", "distinct_points"])
+@pytest.mark.parametrize("strategy", ["indexed", "per_row", "distinct_points"])
 def test_placement_matches_hand_worked_zips(city, strategy):
     placed = locate.nearest_area(city["complaints"], city["areas"], strategy).collect()
     assert len(placed) == 16

@@ -31,7 +31,7 @@ def test_nearest_area_matches_brute_force(spark):
     areas = sorted(areas_df.collect(), key=lambda r: r["ord"])
     located = locate.filter_locatable(complaints)
     want = sorted((r["CMPLNT_NUM"], _brute(areas, r)[0]) for r in located.collect())
-    for strategy in ("per_row", "distinct_points"):
+    for strategy in ("indexed", "per_row", "distinct_points"):
         got = sorted((r["CMPLNT_NUM"], r["ZIPCode"]) for r in
                      locate.nearest_area(complaints, areas_df, strategy).collect())
         assert got == want
