@@ -83,53 +83,55 @@ def centroid_index(areas: DataFrame, grid: int = INDEX_GRID) -> DataFrame:
     """Per borough key: all centroids plus a grid of short candidate lists.
 
     Each borough's centroid bounding box (widened by ``INDEX_MARGIN``) is cut
-    into ``grid`` x ``grid`` cells. A cell lists, by position in the sorted
-    ``candidates`` array, every centroid whose least distance to the cell is
-    at most the smallest greatest distance of any centroid to the cell.
-    Every point in the cell has its nearest centroids (ties included) in
-    that list, so searching the list is exact. Points outside the grid use
-    the full array. The index is built from the areas table alone, so its
-    size is bounded by centroids x grid cells.
+    into ``grid`` x ``grid`` cells. A cell lists, by 1-based position in the
+    sorted ``candidates`` array, every centroid whose least distance to the
+    cell is at most the smallest greatest distance of any centroid to the
+    cell. Every point in the cell has its nearest centroids (ties included)
+    in that list, so searching the list is exact; cell edges are widened by
+    ``INDEX_SLACK`` to absorb rounding. Points outside the grid use the full
+    array. The index is computed with array functions on one row per
+    borough, so it costs one small aggregation of the areas table and its
+    size is bounded by centroids x cells.
     """
-    base = areas.select("BoroughKey", "ord", "ZIPCode", "Latitude", "Longitude", "Neighborhood")
-    ranked = base.withColumn("_pos", F.row_number().over(
-        Window.partitionBy("BoroughKey").orderBy("ord")).cast("int"))
-    box = ranked.groupBy("BoroughKey").agg(
-        F.min("Latitude").alias("_lat0"), F.max("Latitude").alias("_lat1"),
-        F.min("Longitude").alias("_lon0"), F.max("Longitude").alias("_lon1"))
+    cands = F.col("candidates")
+    lats = F.transform(cands, lambda e: e["Latitude"])
+    lons = F.transform(cands, lambda e: e["Longitude"])
+    boxed = (centroid_candidates(areas)
+             .withColumn("_lat0", F.array_min(lats)).withColumn("_lat1", F.array_max(lats))
+             .withColumn("_lon0", F.array_min(lons)).withColumn("_lon1", F.array_max(lons)))
     span_y = F.greatest(F.col("_lat1") - F.col("_lat0"), F.lit(1e-6))
     span_x = F.greatest(F.col("_lon1") - F.col("_lon0"), F.lit(1e-6))
-    grid_box = box.select(
-        "BoroughKey",
-        (F.col("_lat0") - span_y * INDEX_MARGIN).alias("y0"),
-        (F.col("_lon0") - span_x * INDEX_MARGIN).alias("x0"),
-        (span_y * (1 + 2 * INDEX_MARGIN) / grid).alias("hy"),
-        (span_x * (1 + 2 * INDEX_MARGIN) / grid).alias("hx"))
-    cells = grid_box.select("*", F.explode(F.sequence(F.lit(0), F.lit(grid * grid - 1))).alias("cell"))
-    gy = (F.col("cell") / grid).cast("int")
-    gx = F.col("cell") % grid
-    ry0 = F.col("y0") + gy * F.col("hy") - INDEX_SLACK
-    ry1 = F.col("y0") + (gy + 1) * F.col("hy") + INDEX_SLACK
-    rx0 = F.col("x0") + gx * F.col("hx") - INDEX_SLACK
-    rx1 = F.col("x0") + (gx + 1) * F.col("hx") + INDEX_SLACK
-    pairs = cells.join(ranked, "BoroughKey")
-    lat, lon = F.col("Latitude"), F.col("Longitude")
-    near_y = F.greatest(ry0 - lat, F.lit(0.0), lat - ry1)
-    near_x = F.greatest(rx0 - lon, F.lit(0.0), lon - rx1)
-    far_y = F.greatest(F.abs(lat - ry0), F.abs(lat - ry1))
-    far_x = F.greatest(F.abs(lon - rx0), F.abs(lon - rx1))
-    pairs = pairs.select("BoroughKey", "cell", "_pos",
-                         F.sqrt(near_y * near_y + near_x * near_x).alias("_near"),
-                         F.sqrt(far_y * far_y + far_x * far_x).alias("_far"))
-    per_cell = Window.partitionBy("BoroughKey", "cell")
-    kept = (pairs.withColumn("_bound", F.min("_far").over(per_cell))
-            .where(F.col("_near") <= F.col("_bound") + INDEX_SLACK))
-    lists = kept.groupBy("BoroughKey", "cell").agg(F.sort_array(F.collect_list("_pos")).alias("_list"))
-    grids = (lists.groupBy("BoroughKey")
-             .agg(F.sort_array(F.collect_list(F.struct("cell", "_list"))).alias("_cells"))
-             .select("BoroughKey", F.transform("_cells", lambda c: c["_list"]).alias("cells")))
-    full = centroid_candidates(areas)
-    return full.join(grid_box, "BoroughKey").join(grids, "BoroughKey")
+    gridded = (boxed
+               .withColumn("y0", F.col("_lat0") - span_y * INDEX_MARGIN)
+               .withColumn("x0", F.col("_lon0") - span_x * INDEX_MARGIN)
+               .withColumn("hy", span_y * (1 + 2 * INDEX_MARGIN) / grid)
+               .withColumn("hx", span_x * (1 + 2 * INDEX_MARGIN) / grid)
+               .drop("_lat0", "_lat1", "_lon0", "_lon1"))
+
+    def rect(cell):
+        gy = (cell / grid).cast("int")
+        gx = cell % grid
+        return (F.col("y0") + gy * F.col("hy") - INDEX_SLACK, F.col("y0") + (gy + 1) * F.col("hy") + INDEX_SLACK,
+                F.col("x0") + gx * F.col("hx") - INDEX_SLACK, F.col("x0") + (gx + 1) * F.col("hx") + INDEX_SLACK)
+
+    def far(e, cell):
+        y0, y1, x0, x1 = rect(cell)
+        dy = F.greatest(F.abs(e["Latitude"] - y0), F.abs(e["Latitude"] - y1))
+        dx = F.greatest(F.abs(e["Longitude"] - x0), F.abs(e["Longitude"] - x1))
+        return F.sqrt(dy * dy + dx * dx)
+
+    def near(e, cell):
+        y0, y1, x0, x1 = rect(cell)
+        dy = F.greatest(y0 - e["Latitude"], F.lit(0.0), e["Latitude"] - y1)
+        dx = F.greatest(x0 - e["Longitude"], F.lit(0.0), e["Longitude"] - x1)
+        return F.sqrt(dy * dy + dx * dx)
+
+    all_cells = F.sequence(F.lit(0), F.lit(grid * grid - 1))
+    bounded = gridded.withColumn("_bound", F.transform(
+        all_cells, lambda cell: F.array_min(F.transform(cands, lambda e: far(e, cell)))))
+    positions = F.sequence(F.lit(1), F.size(cands))
+    return bounded.withColumn("cells", F.transform(F.col("_bound"), lambda b, cell: F.filter(
+        positions, lambda p: near(F.element_at(cands, p), cell) <= b + INDEX_SLACK))).drop("_bound")
 
 
 def _pick_nearest(df: DataFrame, positions: Column) -> DataFrame:
