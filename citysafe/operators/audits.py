@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citysafe.operators.locate import (COMPLAINT_KEY, centroid_candidates, filter_locatable,
-                                       place_complaints)
+from citysafe.operators.locate import (COMPLAINT_KEY, centroid_index, filter_locatable,
+                                       grid_positions, place_complaints)
 from citysafe.functions.geo import planar_distance
 from citysafe.operators.scoring import cell_counts
 
@@ -124,19 +124,25 @@ def distance_to_centroid(complaints: DataFrame, areas: DataFrame, strategy: str
 
 
 def distance_tie_points(complaints: DataFrame, areas: DataFrame) -> DataFrame:
-    """Distinct points whose nearest centroids tie exactly, with the tied ZIPs."""
+    """Distinct points whose nearest centroids tie exactly, with the tied ZIPs.
+
+    Each distinct point searches the short list of its grid cell in the
+    centroid index, which holds every centroid that can be nearest there,
+    ties included.
+    """
     keys = [COMPLAINT_KEY, "Latitude", "Longitude"]
     points = (complaints.where(F.col("BORO_NM").isNotNull() & F.col("Latitude").isNotNull()
                                & F.col("Longitude").isNotNull())
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")))
-    cands = centroid_candidates(areas)
-    joined = points.join(cands, points[COMPLAINT_KEY] == cands["BoroughKey"], "inner")
-    lat, lon = F.col("Latitude"), F.col("Longitude")
+    index = centroid_index(areas)
+    joined = points.join(index, points[COMPLAINT_KEY] == index["BoroughKey"], "inner")
+    lat, lon, cands = F.col("Latitude"), F.col("Longitude"), F.col("candidates")
     # Candidates sorted by (distance, file order): the tied ones form a
     # prefix, whose length is the number of distances equal to the first.
-    ranked = F.sort_array(F.transform(F.col("candidates"), lambda c: F.struct(
-        planar_distance(lat, lon, c["Latitude"], c["Longitude"]).alias("d"),
-        c["ord"].alias("o"), c["ZIPCode"].alias("z"))))
+    ranked = F.sort_array(F.transform(grid_positions(), lambda p: F.struct(
+        planar_distance(lat, lon, F.element_at(cands, p)["Latitude"],
+                        F.element_at(cands, p)["Longitude"]).alias("d"),
+        F.element_at(cands, p)["ord"].alias("o"), F.element_at(cands, p)["ZIPCode"].alias("z"))))
     with_r = joined.select(*keys, "rows", ranked.alias("_r"))
     ds = F.transform(F.col("_r"), lambda e: e["d"])
     ties = F.size(ds) - F.size(F.array_remove(ds, F.element_at(ds, 1)))

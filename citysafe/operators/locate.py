@@ -159,7 +159,8 @@ def _all_positions() -> Column:
     return F.sequence(F.lit(1), F.size(F.col("candidates")))
 
 
-def _grid_positions(grid: int = INDEX_GRID) -> Column:
+def grid_positions(grid: int = INDEX_GRID) -> Column:
+    """Candidate positions to search for a point joined to its ``centroid_index`` row."""
     gy = F.floor((F.col("Latitude") - F.col("y0")) / F.col("hy"))
     gx = F.floor((F.col("Longitude") - F.col("x0")) / F.col("hx"))
     inside = (gy >= 0) & (gy < grid) & (gx >= 0) & (gx < grid)
@@ -170,7 +171,7 @@ def _grid_positions(grid: int = INDEX_GRID) -> Column:
 def _place_indexed(located: DataFrame, areas: DataFrame) -> DataFrame:
     index = centroid_index(areas)
     joined = located.join(index, located[COMPLAINT_KEY] == index["BoroughKey"], "left")
-    return (_pick_nearest(joined, F.when(F.col("candidates").isNotNull(), _grid_positions()))
+    return (_pick_nearest(joined, F.when(F.col("candidates").isNotNull(), grid_positions()))
             .drop("BoroughKey", "candidates", "cells", "y0", "x0", "hy", "hx"))
 
 
