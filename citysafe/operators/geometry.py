@@ -71,6 +71,3 @@ def ring_to_numbers_from_report(coordinates: F.Column) -> F.Column:
     """
     return F.from_json(coordinates, RING_NUMBERS)
 
-
-__all__ = ["ring_coordinates", "project_polygons", "attach_polygons", "base_map",
-           "malformed_rings", "geojson_features", "ring_to_numbers_from_report"]

@@ -15,16 +15,28 @@ from pyspark.sql import functions as F
 from citysafe.operators.scoring import cell_counts
 
 
-def label_incidents(incidents: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Each incident paired with every taxonomy row of its category id."""
-    tax = taxonomy.select("newID", "newType", "Weight")
+def _categories(taxonomy: DataFrame, fanout: bool) -> DataFrame:
+    rows = taxonomy.select("newID", "newType", "Weight")
+    return rows if fanout else rows.distinct()
+
+
+def label_incidents(incidents: DataFrame, taxonomy: DataFrame, fanout: bool = True) -> DataFrame:
+    """Each incident paired with every taxonomy row of its category id.
+
+    With ``fanout=False`` each incident pairs once per distinct
+    (category, label, weight).
+    """
+    tax = _categories(taxonomy, fanout)
     return (incidents.join(tax, incidents["crimeID"] == tax["newID"], "inner")
             .select("crimeID", "newType", "Weight", "ZIPCode"))
 
 
-def star_join(incidents: DataFrame, taxonomy: DataFrame, areas: DataFrame) -> DataFrame:
+def star_join(incidents: DataFrame, taxonomy: DataFrame, areas: DataFrame,
+              fanout: bool = True) -> DataFrame:
     """Incident x taxonomy rows of its category x the areas row of its ZIP."""
     tax = taxonomy.select("newID", "newType")
+    if not fanout:
+        tax = tax.distinct()
     dims = areas.select("ZIPCode", "Neighborhood", "Borough")
     return (incidents.join(tax, incidents["crimeID"] == tax["newID"], "inner")
             .join(dims, "ZIPCode", "inner")

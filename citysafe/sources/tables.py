@@ -45,3 +45,20 @@ def read_all(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     out = {name: read_table(spark, tables_dir, name) for name in TABLES}
     out["areas"] = read_areas(spark, tables_dir)
     return out
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = TABLES) -> None:
+    """Expose the tables as temporary views under their names, for SQL.
+
+    ``areas`` is registered with its ``ord`` and ``BoroughKey`` columns.
+    """
+    for name in names:
+        df = read_areas(spark, tables_dir) if name == "areas" else read_table(spark, tables_dir, name)
+        df.createOrReplaceTempView(name)
+
+
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
+    """Run ``query`` with each DataFrame of ``tables`` visible as a view of that name."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

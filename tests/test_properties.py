@@ -58,3 +58,27 @@ def test_zero_range_term_is_null_not_error(spark):
                                   "crimeID int, ZIPCode int, X_n_i long")
     got = {(r["crimeID"], r["ZIPCode"]): r["norm"] for r in scoring.normalized_cells(cells).collect()}
     assert got == {(1, 10): None, (1, 11): None, (2, 10): 0.0, (2, 11): 1.0}
+
+
+def test_sql_over_views_matches_report(spark):
+    from citysafe.plans import reports
+    from citysafe.plans.oracle import report_sql
+    from citysafe.sources.tables import sql_over_views
+    folder = tables_dir("odd")
+    got = sql_over_views(spark, {"incident_history": read_table(spark, folder, "incident_history")},
+                         report_sql("cell_counts"))
+    want = reports.cell_counts(spark, folder)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_star_join_without_fanout_counts_each_incident_once(spark):
+    from citysafe.operators.summaries import star_join
+    from citysafe.sources.tables import read_areas
+    folder = tables_dir("odd")
+    history = read_table(spark, folder, "incident_history")
+    taxonomy = read_table(spark, folder, "taxonomy")
+    areas = read_areas(spark, folder)
+    once = star_join(history, taxonomy, areas, fanout=False).count()
+    known = (history.join(taxonomy.select("newID").distinct(), history["crimeID"] == F.col("newID"), "left_semi")
+             .join(areas.select("ZIPCode"), "ZIPCode", "left_semi").count())
+    assert once == known
