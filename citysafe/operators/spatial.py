@@ -57,17 +57,27 @@ def refit_points(complaints: DataFrame, areas: DataFrame) -> DataFrame:
             .groupBy(COMPLAINT_KEY, "Latitude", "Longitude").agg(F.count(F.lit(1)).alias("w")))
 
 
-def _with_assignment(points: DataFrame, centres: DataFrame, name: str) -> DataFrame:
+CANDIDATE_SCHEMA = ("BoroughKey string, candidates array<struct<ord:int, ZIPCode:int, "
+                    "Latitude:double, Longitude:double, Neighborhood:string>>")
+
+
+def _candidate_rows(centres: list[dict]) -> list[tuple]:
+    """Per-borough candidate arrays (sorted by ``ord``) built from driver-side centres."""
+    by_key: dict[str, list] = {}
+    for c in sorted(centres, key=lambda c: c["ord"]):
+        by_key.setdefault(c["BoroughKey"], []).append(
+            (c["ord"], c["ZIPCode"], c["Latitude"], c["Longitude"], c["Neighborhood"]))
+    return list(by_key.items())
+
+
+def _with_assignment(points: DataFrame, cands: DataFrame, name: str) -> DataFrame:
     """Add ``name``: the ``ord`` of each point's nearest centre of its borough."""
-    cands = centroid_candidates(centres).withColumnRenamed("BoroughKey", f"_{name}_key")
+    cands = cands.withColumnRenamed("BoroughKey", f"_{name}_key")
     joined = points.join(cands, points[COMPLAINT_KEY] == cands[f"_{name}_key"], "inner")
     best = nearest_candidate(F.col("candidates"), F.col("Latitude"), F.col("Longitude"))
     return joined.withColumn(name, best["ord"]).drop("candidates", f"_{name}_key")
 
 
-CENTRE_SCHEMA = "ord int, ZIPCode int, BoroughKey string, Neighborhood string, Latitude double, Longitude double"
-
-
 def centroid_refit(complaints: DataFrame, areas: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Move each ZIP centre to the mean of the complaints nearest to it, repeatedly.
 
@@ -88,15 +98,19 @@ def centroid_refit(complaints: DataFrame, areas: DataFrame, max_rounds: int = 50
     """
     spark = complaints.sparkSession
     checkpoint_root(spark)
+    # Points are reused every round, so they are spread over all cores once
+    # (adaptive execution may have packed a small set into few partitions).
     points = (refit_points(complaints, areas)
               .withColumn("_h", F.xxhash64(COMPLAINT_KEY, "Latitude", "Longitude"))
+              .repartition(spark.sparkContext.defaultParallelism, "_h")
               .checkpoint(eager=True))
     start = areas.select("ord", "ZIPCode", "BoroughKey", "Neighborhood", "Latitude", "Longitude")
     centres = [r.asDict() for r in start.collect()]
     last_prints = None
     weights: dict[int, int] = {}
     for _ in range(max_rounds):
-        rows = _with_assignment(points, spark.createDataFrame(centres, CENTRE_SCHEMA), "a")
+        cands = spark.createDataFrame(_candidate_rows(centres), CANDIDATE_SCHEMA)
+        rows = _with_assignment(points, cands, "a")
         stats = rows.groupBy("a").agg(
             (F.sum(F.col("Latitude") * F.col("w")) / F.sum("w")).alias("lat"),
             (F.sum(F.col("Longitude") * F.col("w")) / F.sum("w")).alias("lon"),
