@@ -6,7 +6,7 @@ and composes operators; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citysafe.functions.timeutil import utc_day
@@ -374,3 +374,18 @@ def learn_zip_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("heldOut"),
         F.avg((F.col("predictedZIP") == F.col("ZIPCode")).cast("double")).alias("accuracy"),
         F.avg((F.col("baselineZIP") == F.col("ZIPCode")).cast("double")).alias("baselineAccuracy"))
+
+
+def zip_score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ZIP's score per report quarter and its change from the previous scored quarter.
+
+    Scores are computed within each quarter separately (bounds per quarter);
+    ``change`` is NULL for a ZIP's first scored quarter or when either score
+    is NULL. The window runs per ZIP over its few quarters.
+    """
+    incidents = current_incidents(spark, tables_dir, keep=("RPT_DT",)).withColumn(
+        "quarter", F.trunc(utc_day(F.col("RPT_DT")), "quarter"))
+    scores = scoring.area_scores(incidents, _taxonomy(spark, tables_dir), by=("quarter",))
+    previous = F.lag("Safety_Score").over(Window.partitionBy("ZIPCode").orderBy("quarter"))
+    return scores.select("quarter", "ZIPCode", "Safety_Score",
+                         (F.col("Safety_Score") - previous).alias("change"))
