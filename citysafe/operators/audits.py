@@ -200,3 +200,27 @@ def taxonomy_fanout_audit(taxonomy: DataFrame) -> DataFrame:
 def borough_keys(areas: DataFrame) -> DataFrame:
     """Each centroid's borough and the upper-cased key complaints match on."""
     return areas.select("ZIPCode", "Borough", "BoroughKey")
+
+
+def report_lag_profile(complaints: DataFrame, taxonomy: DataFrame, late_days: int = 30,
+                       accuracy: int = 10_000) -> DataFrame:
+    """How long complaints take to be reported, per borough text and category label.
+
+    Lag is RPT_DT minus CMPLNT_FR_DT in days (rows without an offence start
+    are left out). Per group: complaints, rows reported more than
+    ``late_days`` days after the offence and their share, and the median and
+    90th-percentile lag from a mergeable quantile sketch, so no group is ever
+    held in memory. Unknown codes form the label NULL.
+    """
+    labels = taxonomy.select(F.col("crimeID").alias("_code"), "newType")
+    lag = (F.unix_seconds(F.col("RPT_DT")) - F.unix_seconds(F.col("CMPLNT_FR_DT"))) / F.lit(86400.0)
+    rows = (complaints.where(F.col("CMPLNT_FR_DT").isNotNull())
+            .join(labels, complaints["KY_CD"] == labels["_code"], "left")
+            .select("BORO_NM", F.col("newType").alias("Crime_Type"), lag.alias("_lag")))
+    late = F.sum((F.col("_lag") > late_days).cast("long"))
+    quantiles = F.percentile_approx("_lag", [0.5, 0.9], accuracy)
+    return (rows.groupBy("BORO_NM", "Crime_Type")
+            .agg(F.count(F.lit(1)).alias("complaints"), late.alias("late"), quantiles.alias("_q"))
+            .select("BORO_NM", "Crime_Type", "complaints", "late",
+                    (F.col("late") / F.col("complaints")).alias("lateShare"),
+                    F.col("_q")[0].alias("medianDays"), F.col("_q")[1].alias("p90Days")))

@@ -389,3 +389,8 @@ def zip_score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     previous = F.lag("Safety_Score").over(Window.partitionBy("ZIPCode").orderBy("quarter"))
     return scores.select("quarter", "ZIPCode", "Safety_Score",
                          (F.col("Safety_Score") - previous).alias("change"))
+
+
+def report_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting delay per borough text and category label, to flag late reporting."""
+    return audits.report_lag_profile(_complaints(spark, tables_dir), _taxonomy(spark, tables_dir))

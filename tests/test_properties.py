@@ -82,3 +82,22 @@ def test_star_join_without_fanout_counts_each_incident_once(spark):
     known = (history.join(taxonomy.select("newID").distinct(), history["crimeID"] == F.col("newID"), "left_semi")
              .join(areas.select("ZIPCode"), "ZIPCode", "left_semi").count())
     assert once == known
+
+
+def test_report_lag_profile_counts_match_brute_force(spark):
+    from citysafe.operators.audits import report_lag_profile
+    folder = tables_dir("odd")
+    complaints = read_table(spark, folder, "complaints")
+    taxonomy = read_table(spark, folder, "taxonomy")
+    label = {r["crimeID"]: r["newType"] for r in taxonomy.collect()}
+    want = {}
+    for r in complaints.select("BORO_NM", "KY_CD", "CMPLNT_FR_DT", "RPT_DT").collect():
+        if r["CMPLNT_FR_DT"] is None:
+            continue
+        key = (r["BORO_NM"], label.get(r["KY_CD"]))
+        days = (r["RPT_DT"] - r["CMPLNT_FR_DT"]).total_seconds() / 86400.0
+        n, late = want.get(key, (0, 0))
+        want[key] = (n + 1, late + (days > 30))
+    got = {(r["BORO_NM"], r["Crime_Type"]): (r["complaints"], r["late"])
+           for r in report_lag_profile(complaints, taxonomy).collect()}
+    assert got == want
