@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from citysafe import schemas
 from citysafe.operators import geometry, locate, scoring, summaries
 from citysafe.session import checkpoint_root
-from citysafe.sources.csv_io import write_csv, write_single_csv, _reader
+from citysafe.sources.csv_io import csv_reader, write_csv, write_single_csv
 from citysafe.sources.geojson import write_geojson
 
 
@@ -51,7 +51,7 @@ def prepare_job(complaints: DataFrame, areas: DataFrame, taxonomy: DataFrame,
 
 def read_incidents(spark: SparkSession, path: str) -> DataFrame:
     """Incidents written by ``prepare_job``, with the declared incident schema."""
-    return _reader(spark).schema(schemas.INCIDENTS).csv(path)
+    return csv_reader(spark).schema(schemas.INCIDENTS).csv(path)
 
 
 def report_from_cells(cells: DataFrame, taxonomy: DataFrame, areas: DataFrame,
