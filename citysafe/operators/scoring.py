@@ -24,15 +24,16 @@ from pyspark.sql import functions as F
 
 
 
-def cell_counts(incidents: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def cell_counts(incidents: DataFrame, by: tuple[str, ...] = (), area: str = "ZIPCode") -> DataFrame:
     """Incidents per (category, ZIP), observed pairs only, repeats counted.
 
     ``by`` names extra grouping columns (for example a month) that split
-    the whole computation into independent slices.
+    the whole computation into independent slices; ``area`` names the
+    column of the scored area (the ZIP by default).
     """
-    return (incidents.groupBy(*by, "crimeID", "ZIPCode")
+    return (incidents.groupBy(*by, "crimeID", area)
             .agg(F.count(F.lit(1)).alias("X_n_i"))
-            .select(*by, "crimeID", "ZIPCode", "X_n_i"))
+            .select(*by, "crimeID", area, "X_n_i"))
 
 
 def with_bounds(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -90,7 +91,7 @@ def distinct_taxonomy(taxonomy: DataFrame) -> DataFrame:
 
 
 def score_terms(cells: DataFrame, taxonomy: DataFrame, fanout: bool = True,
-                by: tuple[str, ...] = ()) -> DataFrame:
+                by: tuple[str, ...] = (), area: str = "ZIPCode") -> DataFrame:
     """One row per (observed cell, taxonomy row of its category).
 
     ``fanout=True`` pairs each cell with every taxonomy row of its category,
@@ -100,25 +101,28 @@ def score_terms(cells: DataFrame, taxonomy: DataFrame, fanout: bool = True,
     weights = tax.select(F.col("newID"), (F.col("Weight") / F.lit(10)).alias("Weight"))
     bounded = with_bounds(cells, by)
     return (bounded.join(weights, bounded["crimeID"] == weights["newID"], "inner")
-            .select(*by, "crimeID", "Weight", "X_n_i", "max_X_n", "min_X_n", "ZIPCode"))
+            .select(*by, "crimeID", "Weight", "X_n_i", "max_X_n", "min_X_n", area))
 
 
-def scores_from_terms(terms: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def scores_from_terms(terms: DataFrame, by: tuple[str, ...] = (), area: str = "ZIPCode") -> DataFrame:
     norm = normalize(F.col("X_n_i"), F.col("min_X_n"), F.col("max_X_n"))
     score = (F.lit(1.0) - F.sum(norm * F.col("Weight")) / F.count(F.lit(1))) * F.lit(100.0)
-    return terms.groupBy(*by, "ZIPCode").agg(score.alias("Safety_Score"))
+    return terms.groupBy(*by, area).agg(score.alias("Safety_Score"))
 
 
 def scores_from_cells(cells: DataFrame, taxonomy: DataFrame, fanout: bool = True,
-                      by: tuple[str, ...] = ()) -> DataFrame:
-    """Scores from already counted cells (``crimeID``, ``ZIPCode``, ``X_n_i``)."""
-    return scores_from_terms(score_terms(cells, taxonomy, fanout, by), by)
+                      by: tuple[str, ...] = (), area: str = "ZIPCode") -> DataFrame:
+    """Scores from already counted cells (``crimeID``, area, ``X_n_i``)."""
+    return scores_from_terms(score_terms(cells, taxonomy, fanout, by, area), by, area)
 
 
 def area_scores(incidents: DataFrame, taxonomy: DataFrame, fanout: bool = True,
-                by: tuple[str, ...] = ()) -> DataFrame:
-    """Safety score 0-100 per ZIP (higher is safer), ZIP 0 and unknown ZIPs included."""
-    return scores_from_cells(cell_counts(incidents, by), taxonomy, fanout, by)
+                by: tuple[str, ...] = (), area: str = "ZIPCode") -> DataFrame:
+    """Safety score 0-100 per ZIP (higher is safer), ZIP 0 and unknown ZIPs included.
+
+    ``area`` may name another area column, such as a precinct.
+    """
+    return scores_from_cells(cell_counts(incidents, by, area), taxonomy, fanout, by, area)
 
 
 def attach_areas(scores: DataFrame, areas: DataFrame) -> DataFrame:

@@ -394,3 +394,14 @@ def zip_score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting delay per borough text and category label, to flag late reporting."""
     return audits.report_lag_profile(_complaints(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def precinct_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The safety score computed per precinct instead of per ZIP.
+
+    Incidents are prepared from current complaints as for ZIP scores and
+    carry their complaint's precinct; counts, bounds and terms are taken per
+    (category, precinct). Complaints without a precinct form the NULL group.
+    """
+    incidents = current_incidents(spark, tables_dir, keep=("ADDR_PCT_CD",))
+    return scoring.area_scores(incidents, _taxonomy(spark, tables_dir), area="ADDR_PCT_CD")
