@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from citysafe.llm.textblocks import Block, owner, text_blocks
 from citysafe.sources.tables import read_table
 
-LENGTHS = (3, 4, 5)
+LENGTHS = (4, 6, 8)
 BUCKETS = 1 << 20
 MAX_TEXTS = 40_000
 MIN_DEVIATIONS = 5.0
