@@ -64,7 +64,8 @@ def settle(anchor: np.ndarray, context: np.ndarray, doc: np.ndarray,
 def judge_runs(rows: DataFrame, earlier_only: bool) -> DataFrame:
     """Let the open rows of all tasks meet, one group per anchor."""
     same = Window.partitionBy("open", "anchor")
-    mixed = F.min("context").over(same) != F.max("context").over(same)
+    # A witness may also stand for rows of its task in other contexts; then it is a detail row itself.
+    mixed = (F.min("context").over(same) != F.max("context").over(same)) | F.max("detail").over(same)
     again = (F.min("doc_id").over(same) < F.col("doc_id")) if earlier_only else F.count("*").over(same) > 1
     return (rows.withColumn("mixed", mixed).withColumn("again", again)
             .withColumn("covered", F.col("covered") | (F.col("open") & F.col("again") & ~F.col("mixed")))
@@ -104,7 +105,8 @@ def judge_windows(docs: DataFrame, spans: DataFrame, units, window: int, earlier
     """Compare the windows starting in ``spans`` (doc_id, first, last) one by one; returns the repeated ones.
 
     Documents without spans join too, so this join reads the same exchange of
-    texts as a later ``with_spans`` in the same query.
+    texts as a later ``with_spans`` in the same query. These rows are the most
+    numerous ones, so each holds its place and two flags in one number.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,12 +123,22 @@ def judge_windows(docs: DataFrame, spans: DataFrame, units, window: int, earlier
                 at, which = spread(first, last)
                 text = text[which]
                 begin = at + offsets[:-1][text]
-                found.append((ids[block.first + text], at, at, SpanHasher(values)(begin, begin + window),
-                              np.zeros(len(at), np.uint64)))
+                found.append((ids[block.first + text], at, SpanHasher(values)(begin, begin + window)))
             if found:
-                yield _batch(*(np.concatenate(x) for x in zip(*found)), earlier_only)
-
-    return judge_runs(with_spans(docs, spans).mapInArrow(task, _RUN_SCHEMA), earlier_only).select("doc_id", "first", "last")
+                doc, at, value = (np.concatenate(x) for x in zip(*found))
+                opened, covered, _ = settle(value, np.zeros(len(value), np.uint64), doc, earlier_only)
+                keep = opened | covered
+                yield pa.record_batch([pa.array(doc[keep]), as_long(value[keep]),
+                                       pa.array((at * 4 + opened * 2 + covered)[keep])], ["doc_id", "value", "place"])
+
+    rows = with_spans(docs, spans).mapInArrow(task, "doc_id long, value long, place long")
+    opened = F.col("place").bitwiseAND(F.lit(2)) > 0
+    same = Window.partitionBy("value")
+    again = (F.min(F.when(opened, F.col("doc_id"))).over(same) < F.col("doc_id") if earlier_only
+             else F.sum(opened.cast("int")).over(same) > 1)
+    at = F.shiftright("place", 2).cast("int")
+    return (rows.withColumn("again", again).where(F.col("again") | (F.col("place").bitwiseAND(F.lit(1)) > 0))
+            .select("doc_id", at.alias("first"), at.alias("last")))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -56,67 +56,78 @@ class Level:
 class SuffixIndex:
     """The levels so far. ``add`` takes a batch and returns its matches and those that it causes in earlier batches."""
 
-    def __init__(self, spark: SparkSession, window: int = WINDOW_BYTES, seed: int = SEED_BYTES):
-        self.spark, self.window, self.seed = spark, window, seed
-        self.folder = scratch_path(spark, "suffix-index")
+    def __init__(self, spark: SparkSession, window: int = WINDOW_BYTES, seed: int = SEED_BYTES,
+                 earlier_only: bool = False):
+        self.spark, self.window, self.seed, self.earlier_only = spark, window, seed, earlier_only
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[Level] = []
-        self._tables: list[str] = []
 
     def _store(self, suffixes: DataFrame) -> str:
         table = f"suffixes_{uuid.uuid4().hex[:12]}"
-        (suffixes.repartition(self.buckets, "anchor").write.option("path", f"{self.folder}/{table}")
-         .bucketBy(self.buckets, "anchor").sortBy("anchor").saveAsTable(table))
-        self._tables.append(table)
+        (suffixes.repartition(self.buckets, "anchor").write.bucketBy(self.buckets, "anchor").sortBy("anchor")
+         .saveAsTable(table))
         return table
 
+    def _drop(self, level: Level) -> None:
+        self.spark.sql(f"DROP TABLE {level.table}")
+
     def _merge_equal_levels(self) -> None:
         while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
             right, left = self.levels.pop(), self.levels.pop()
             both = self.spark.table(left.table).unionByName(self.spark.table(right.table))
             self.levels.append(Level(self._store(both), left.batches + right.batches))
+            self._drop(left)
+            self._drop(right)
 
     def add(self, docs: DataFrame) -> DataFrame:
-        """Index a batch. Returns suffixes whose beginning occurs in another row of the batch or in a level."""
+        """Index a batch. Returns suffixes whose beginning occurs in another row of the batch or in a level.
+
+        Use the result before the next ``add``, which may merge the levels that it reads.
+        """
         self._merge_equal_levels()
-        new = self.spark.table(self._store(run_rows(docs, _bytes, self.window, self.seed, earlier_only=False)))
+        level = Level(self._store(run_rows(docs, _bytes, self.window, self.seed, self.earlier_only)), 1)
+        new = self.spark.table(level.table)
         twice = new.where("open").groupBy("anchor").count().where("count > 1").select("anchor")
         found = [new.where("covered or detail"), new.where("open").join(twice, "anchor", "left_semi")]
-        for level in self.levels:
-            old = self.spark.table(level.table).where("open")
+        for existing in self.levels:
+            old = self.spark.table(existing.table).where("open")
             found += [new.where("open").join(old.select("anchor"), "anchor", "left_semi"),
                       old.join(new.where("open").select("anchor"), "anchor", "left_semi")]
-        self.levels.append(Level(self._tables[-1], 1))
+        self.levels.append(level)
         return reduce(DataFrame.unionByName, found)
 
     def close(self) -> None:
-        """Forget the tables that this index made."""
-        for table in self._tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        """Drop the tables that this index made."""
+        while self.levels:
+            self._drop(self.levels.pop())
+
 
+def repeats(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED_BYTES, batches: int = BATCHES,
+            earlier_only: bool = False) -> DataFrame:
+    """Spans (doc_id, first, last) of byte positions where a string of ``window`` bytes starts that occurs elsewhere.
 
-def repeats(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED_BYTES, batches: int = BATCHES) -> DataFrame:
-    """Spans (doc_id, first, last) of byte positions where a string of ``window`` bytes starts that occurs elsewhere."""
+    With ``earlier_only`` the string must also start in a document with a smaller id, which so keeps its copy.
+    """
     spark = docs.sparkSession
-    index = SuffixIndex(spark, window, seed)
+    index = SuffixIndex(spark, window, seed, earlier_only)
     matches = scratch_path(spark, "suffix-matches")
     for batch in range(batches):
         part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch)
         index.add(part).write.mode("append").parquet(matches)
     index.close()
     # A suffix can match in several scans; its row counts once.
-    runs = judge_runs(spark.read.parquet(matches).distinct(), earlier_only=False)
+    runs = judge_runs(spark.read.parquet(matches).distinct(), earlier_only)
     path = scratch_path(spark, "suffix-runs")
     runs.write.parquet(path)
     runs = spark.read.parquet(path)
-    edges = judge_windows(docs, runs.where("detail"), _bytes, window, earlier_only=False)
+    edges = judge_windows(docs, runs.where("detail"), _bytes, window, earlier_only)
     return runs.where("covered").select("doc_id", "first", "last").unionByName(edges)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED_BYTES,
-                   batches: int = BATCHES) -> DataFrame:
+                   batches: int = BATCHES, earlier_only: bool = False) -> DataFrame:
     """Each document with ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the rest."""
-    texts = with_spans(docs, repeats(docs, window, seed, batches))
+    texts = with_spans(docs, repeats(docs, window, seed, batches, earlier_only))
 
     def task(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
