@@ -101,11 +101,12 @@ def run_rows(docs: DataFrame, units, window: int, seed: int, earlier_only: bool)
     return docs.select("doc_id", "text").mapInArrow(task, _RUN_SCHEMA)
 
 
-def judge_windows(docs: DataFrame, spans: DataFrame, units, window: int, earlier_only: bool) -> DataFrame:
+def judge_windows(docs: DataFrame, spans: DataFrame, units, window: int, earlier_only: bool,
+                  columns: tuple[str, ...] = ()) -> DataFrame:
     """Compare the windows starting in ``spans`` (doc_id, first, last) one by one; returns the repeated ones.
 
     Documents without spans join too, so this join reads the same exchange of
-    texts as a later ``with_spans`` in the same query. These rows are the most
+    texts as a later ``with_spans`` with the same ``columns``. These rows are the most
     numerous ones, so each holds its place and two flags in one number.
     """
 
@@ -131,7 +132,7 @@ def judge_windows(docs: DataFrame, spans: DataFrame, units, window: int, earlier
                 yield pa.record_batch([pa.array(doc[keep]), as_long(value[keep]),
                                        pa.array((at * 4 + opened * 2 + covered)[keep])], ["doc_id", "value", "place"])
 
-    rows = with_spans(docs, spans).mapInArrow(task, "doc_id long, value long, place long")
+    rows = with_spans(docs, spans, columns).mapInArrow(task, "doc_id long, value long, place long")
     opened = F.col("place").bitwiseAND(F.lit(2)) > 0
     same = Window.partitionBy("value")
     again = (F.min(F.when(opened, F.col("doc_id"))).over(same) < F.col("doc_id") if earlier_only
@@ -141,11 +142,11 @@ def judge_windows(docs: DataFrame, spans: DataFrame, units, window: int, earlier
             .select("doc_id", at.alias("first"), at.alias("last")))
 
 
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each document with the arrays ``first`` and ``last`` of its spans, null where it has none."""
+def with_spans(docs: DataFrame, spans: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Each document with the arrays ``first`` and ``last`` of its spans, null where it has none, and ``columns``."""
     wanted = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    return (docs.select("doc_id", "text").join(wanted, "doc_id", "left")
-            .select("doc_id", "text", "spans.first", "spans.last"))
+    return (docs.select("doc_id", "text", *columns).join(wanted, "doc_id", "left")
+            .select("doc_id", "text", "spans.first", "spans.last", *columns))
 
 
 def covered_units(first: pa.Array, last: pa.Array, n_texts: int, offsets: np.ndarray, window: int) -> np.ndarray:

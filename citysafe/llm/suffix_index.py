@@ -28,7 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysafe.llm.repeats import covered_units, judge_runs, judge_windows, run_rows, with_spans
@@ -103,7 +103,7 @@ class SuffixIndex:
 
 
 def repeats(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED_BYTES, batches: int = BATCHES,
-            earlier_only: bool = False) -> DataFrame:
+            earlier_only: bool = False, columns: tuple[str, ...] = ()) -> DataFrame:
     """Spans (doc_id, first, last) of byte positions where a string of ``window`` bytes starts that occurs elsewhere.
 
     With ``earlier_only`` the string must also start in a document with a smaller id, which so keeps its copy.
@@ -120,14 +120,17 @@ def repeats(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED_BYTES,
     path = scratch_path(spark, "suffix-runs")
     runs.write.parquet(path)
     runs = spark.read.parquet(path)
-    edges = judge_windows(docs, runs.where("detail"), _bytes, window, earlier_only)
+    edges = judge_windows(docs, runs.where("detail"), _bytes, window, earlier_only, columns)
     return runs.where("covered").select("doc_id", "first", "last").unionByName(edges)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED_BYTES,
-                   batches: int = BATCHES, earlier_only: bool = False) -> DataFrame:
-    """Each document with ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the rest."""
-    texts = with_spans(docs, repeats(docs, window, seed, batches, earlier_only))
+                   batches: int = BATCHES, earlier_only: bool = False, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Each document with ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the rest.
+
+    ``columns`` of ``docs`` follow unchanged.
+    """
+    texts = with_spans(docs, repeats(docs, window, seed, batches, earlier_only, columns), columns)
 
     def task(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -143,10 +146,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED
                 ends = np.append(0, np.cumsum(~gone))[block.offsets].tolist()
                 kept = [left[i:j] for i, j in zip(ends[:-1], ends[1:])]
                 yield pa.record_batch([batch.column(0)[part], pa.array(np.diff(block.offsets)), pa.array(sums[0]),
-                                       pa.array(sums[1]), pa.array(kept, pa.binary())],
-                                      ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                                       pa.array(sums[1]), pa.array(kept, pa.binary()),
+                                       *(batch.column(4 + i)[part] for i in range(len(columns)))],
+                                      ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *columns])
+
+    more = [f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in columns]
+    return texts.mapInArrow(task, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary" + "".join(more))
+
 
-    return texts.mapInArrow(task, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+def whole_characters(column: str) -> Column:
+    """UTF-8 bytes as text, without the parts of characters that a cut has split."""
+    # One byte per character makes bytes visible to a regular expression.
+    byte_text = F.decode(column, "ISO-8859-1")
+    whole = (r"([\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3})|[\x80-\xFF]")
+    return F.decode(F.encode(F.regexp_replace(byte_text, whole, "$1"), "ISO-8859-1"), "UTF-8")
 
 
 def repeat_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
