@@ -25,7 +25,7 @@ def take(values: np.ndarray, offsets: np.ndarray, which: np.ndarray) -> np.ndarr
 class PieceIndex:
     """Token ids of the distinct pieces seen so far, forgotten when they exceed ``most`` pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 300_000):
         self._encode, self._most = encode, most
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._forget()

@@ -37,7 +37,7 @@ from citysafe.session import scratch_path
 from citysafe.sources.tables import read_table
 
 WINDOW_BYTES = 200
-SEED_BYTES = 50
+SEED_BYTES = 120  # longer ones make more suffixes, but fewer windows to compare one by one
 BATCHES = 4
 
 

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = (1 << 20) - 1  # so that a prefix sum over a block has 2**20 entries
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -91,7 +91,7 @@ class SpanHasher:
     """64-bit hashes of any spans of a sequence of 64-bit values, from one prefix sum."""
 
     def __init__(self, values: np.ndarray):
-        size = 1 << max(16, int(len(values) + 1).bit_length())
+        size = 1 << max(16, len(values).bit_length())
         self._power, self._inverse = _powers(size)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * self._power[: len(values)], out=self._sums[1:])
