@@ -13,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number as it may appear in a ring: optional sign, digits with an
-# optional fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+from citysafe.functions.numbers import DOUBLE_PATTERN
 
 
 def ring_tokens(text: Column) -> Column:
@@ -48,7 +46,7 @@ def ring_to_coordinates(text: Column) -> Column:
 
 def _number(token: Column) -> Column:
     t = F.trim(token)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+    return F.when(t.rlike(DOUBLE_PATTERN), t.cast("double"))
 
 
 def ring_to_numbers(text: Column) -> Column:
@@ -67,6 +65,17 @@ def ring_to_numbers(text: Column) -> Column:
                   F.array(F.array(points)))
 
 
+def coordinates_to_numbers(coordinates: Column) -> Column:
+    """``[[[[t1,t2],[t3,t4],...]]]`` text to numbers, with the number rule of ``ring_to_numbers``.
+
+    NULL when any token is not a decimal number.
+    """
+    inner = F.regexp_extract(coordinates, r"(?s)\A\[\[\[\[(.*)\]\]\]\]\z", 1)
+    points = F.transform(F.split(inner, r"\],\["), lambda p: F.transform(F.split(p, ","), _number))
+    good = F.forall(points, lambda p: (F.size(p) == 2) & F.forall(p, lambda v: v.isNotNull()))
+    return F.when(good, F.array(F.array(points)))
+
+
 def ring_problem(text: Column) -> Column:
     """Why a ring cannot become numbers: null, empty, odd, not_number; else NULL."""
     tokens = F.transform(ring_tokens(text), lambda t: F.trim(t))
@@ -74,4 +83,4 @@ def ring_problem(text: Column) -> Column:
     return (F.when(text.isNull(), F.lit("null"))
             .when(n == 0, F.lit("empty"))
             .when(n % 2 == 1, F.lit("odd"))
-            .when(~F.forall(tokens, lambda t: t.rlike(DECIMAL_PATTERN)), F.lit("not_number")))
+            .when(~F.forall(tokens, lambda t: t.rlike(DOUBLE_PATTERN)), F.lit("not_number")))

@@ -43,7 +43,8 @@ def class_of(value: Column, breaks: Column) -> Column:
     needed, so ``breaks`` may be a scalar subquery.
     """
     merged = F.sort_array(F.array_union(breaks, F.array(value)))
-    return F.when(value.isNotNull(), F.array_position(merged, value) - 1)
+    # Scores computed again may differ in the last digit and so exceed the last bound.
+    return F.when(value.isNotNull(), F.least(F.array_position(merged, value), F.size(breaks)) - 1)
 
 
 def quantile_classes(values: DataFrame, value_col: str = "Safety_Score", k: int = 10) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citysafe.functions.rings import ring_problem, ring_to_coordinates
-from citysafe.schemas import RING_NUMBERS
+from citysafe.functions.rings import coordinates_to_numbers, ring_problem, ring_to_coordinates
 
 
 def ring_coordinates(shapes: DataFrame) -> DataFrame:
@@ -56,18 +55,9 @@ def geojson_features(report: DataFrame) -> DataFrame:
     return report.select(
         F.lit("Feature").alias("type"),
         F.struct(F.col("type").alias("type"),
-                 ring_to_numbers_from_report(F.col("coordinates")).alias("coordinates")
+                 coordinates_to_numbers(F.col("coordinates")).alias("coordinates")
                  ).alias("geometry"),
         F.struct(F.col("ZIPCode").cast("int").alias("ZIPCode"),
                  F.col("Safety_Score").cast("double").alias("Safety_Score")).alias("properties"),
     )
 
-
-def ring_to_numbers_from_report(coordinates: F.Column) -> F.Column:
-    """Parse rewritten ring text ``[[[[x,y],...]]]`` as JSON numbers.
-
-    A ring holding a token that is not a number is not valid JSON and
-    parses to NULL, as does a NULL ring.
-    """
-    return F.from_json(coordinates, RING_NUMBERS)
-

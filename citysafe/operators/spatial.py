@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citysafe.operators.components import connected_components
 from citysafe.operators.locate import (COMPLAINT_KEY, centroid_candidates, filter_locatable,
                                        nearest_candidate)
 from citysafe.session import checkpoint_root
@@ -73,7 +74,8 @@ def _candidate_rows(centres: list[dict]) -> list[tuple]:
 def _with_assignment(points: DataFrame, cands: DataFrame, name: str) -> DataFrame:
     """Add ``name``: the ``ord`` of each point's nearest centre of its borough."""
     cands = cands.withColumnRenamed("BoroughKey", f"_{name}_key")
-    joined = points.join(cands, points[COMPLAINT_KEY] == cands[f"_{name}_key"], "inner")
+    # The centres come from the driver, one per ZIP.
+    joined = points.join(F.broadcast(cands), points[COMPLAINT_KEY] == cands[f"_{name}_key"], "inner")
     best = nearest_candidate(F.col("candidates"), F.col("Latitude"), F.col("Longitude"))
     return joined.withColumn(name, best["ord"]).drop("candidates", f"_{name}_key")
 
@@ -129,20 +131,17 @@ def centroid_refit(complaints: DataFrame, areas: DataFrame, max_rounds: int = 50
 
 
 def hotspot_clusters(complaints: DataFrame, cell_size: float = 0.005,
-                     density_factor: float = 3.0, max_rounds: int = 100) -> DataFrame:
+                     density_factor: float = 3.0) -> DataFrame:
     """Dense clusters of complaint points, found on a grid.
 
     Complaints are counted per grid cell; a cell is dense when it holds at
     least ``density_factor`` times the mean count of occupied cells. Dense
     cells touching each other (any of the eight neighbours) form one
-    cluster, found by propagating the least cell label along neighbour
-    edges until no label changes (the driver loops over rounds and reads
-    one count per round; labels are checkpointed each round). One row per
-    cluster: id (its least cell label), cells, complaints, share of all
-    located complaints, weighted centre and bounding box.
+    cluster, however long. One row per cluster: id (its least cell), cells,
+    complaints, share of all located complaints, weighted centre and
+    bounding box.
     """
-    spark = complaints.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(complaints.sparkSession)
     pts = complaints.where(F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull())
     gy, gx = grid_cell(F.col("Latitude"), F.col("Longitude"), cell_size)
     cells = (pts.groupBy(gy.alias("gy"), gx.alias("gx"))
@@ -150,33 +149,23 @@ def hotspot_clusters(complaints: DataFrame, cell_size: float = 0.005,
                   F.sum("Longitude").alias("slon")))
     mean = cells.agg(F.avg("n")).scalar()
     total = cells.agg(F.sum("n")).scalar()
+
+    def cell_id(y: Column, x: Column) -> Column:
+        """One number per cell, in the order of (y, x)."""
+        return y * F.lit(1 << 32) + x + F.lit(1 << 31)
+
     dense = (cells.where(F.col("n") >= mean * F.lit(density_factor))
-             .withColumn("label", F.struct("gy", "gx"))
+             .withColumn("id", cell_id(F.col("gy"), F.col("gx")))
              .checkpoint(eager=True))
-    offsets = F.array(*[F.struct(F.lit(dy).cast("long").alias("dy"), F.lit(dx).cast("long").alias("dx"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1) if (dy, dx) != (0, 0)])
-    edges = (dense.select(F.col("gy").alias("ay"), F.col("gx").alias("ax"), F.explode(offsets).alias("o"))
-             .select("ay", "ax", (F.col("ay") + F.col("o.dy")).alias("by"),
-                     (F.col("ax") + F.col("o.dx")).alias("bx")))
-    edges = edges.join(dense.select(F.col("gy").alias("by"), F.col("gx").alias("bx")),
-                       ["by", "bx"], "left_semi").checkpoint(eager=True)
-    labels = dense.select("gy", "gx", "label")
-    for _ in range(max_rounds):
-        nb = (edges.join(labels.select(F.col("gy").alias("by"), F.col("gx").alias("bx"),
-                                       F.col("label").alias("nl")), ["by", "bx"])
-              .groupBy(F.col("ay").alias("gy"), F.col("ax").alias("gx")).agg(F.min("nl").alias("nl")))
-        updated = (labels.join(nb, ["gy", "gx"], "left")
-                   .select("gy", "gx", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                           F.col("label").alias("_old"))
-                   .checkpoint(eager=True))
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    cluster_cells = dense.drop("label").join(labels, ["gy", "gx"])
+    around = F.array(*[F.lit(dy * (1 << 32) + dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    links = (dense.select("id", F.explode(around).alias("step"))
+             .select("id", (F.col("id") + F.col("step")).alias("other")))
+    links = links.join(dense.select(F.col("id").alias("other")), "other", "left_semi")
+    cluster_cells = dense.join(connected_components(links.select("id", "other")), "id")
     size = F.lit(cell_size)
-    return (cluster_cells.groupBy(F.col("label").alias("_label"))
-            .agg(F.count(F.lit(1)).alias("cells"), F.sum("n").alias("complaints"),
+    return (cluster_cells.groupBy("component")
+            .agg(F.min(F.struct("gy", "gx")).alias("_label"),
+                 F.count(F.lit(1)).alias("cells"), F.sum("n").alias("complaints"),
                  (F.sum("n") / F.lit(total)).alias("share"),
                  (F.sum("slat") / F.sum("n")).alias("Latitude"),
                  (F.sum("slon") / F.sum("n")).alias("Longitude"),
@@ -234,3 +223,24 @@ def predict_zip(points: DataFrame, model: tuple[DataFrame, DataFrame], cell_size
     with_fallback = nearest_of_all(keyed, centres.withColumn("ord", F.col("ZIPCode")), "_near")
     return (with_fallback.withColumn(out, F.coalesce("_cell_zip", "_near").cast("int"))
             .drop("_gy", "_gx", "_cell_zip", "_near"))
+
+
+def heatmap_tiles(complaints: DataFrame, taxonomy: DataFrame, lowest: int = 8, highest: int = 18) -> DataFrame:
+    """Incidents and severity per web map tile of every zoom level.
+
+    Only the highest level reads incidents; each level above it sums four
+    tiles of the one below, so the work beyond the first count is small.
+    """
+    weights = taxonomy.select(F.col("crimeID").alias("KY_CD"), "Weight")
+    located = complaints.where("BORO_NM is not null and Latitude is not null and Longitude is not null")
+    size, lat = F.lit(float(1 << highest)), F.radians("Latitude")
+    x = F.floor((F.col("Longitude") + 180) / 360 * size)
+    y = F.floor((1 - F.log(F.tan(lat) + 1 / F.cos(lat)) / F.lit(math.pi)) / 2 * size)
+    tiles = (located.join(weights, "KY_CD").select(x.alias("x"), y.alias("y"), "Weight")
+             .where((F.col("x") >= 0) & (F.col("x") < size) & (F.col("y") >= 0) & (F.col("y") < size))
+             .groupBy("x", "y").agg(F.count("*").alias("incidents"), F.sum("Weight").alias("severity")))
+    zoomed = tiles.select(F.explode(F.sequence(F.lit(lowest), F.lit(highest))).alias("zoom"), "*")
+    step = F.pow(F.lit(2.0), F.lit(highest) - F.col("zoom"))
+    return (zoomed.groupBy("zoom", F.floor(F.col("x") / step).cast("int").alias("x"),
+                           F.floor(F.col("y") / step).cast("int").alias("y"))
+            .agg(F.sum("incidents").alias("incidents"), F.sum("severity").alias("severity")))

@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citysafe.operators.scoring import cell_counts
+from citysafe.operators.scoring import cell_counts, distinct_taxonomy
 
 
 def _categories(taxonomy: DataFrame, fanout: bool) -> DataFrame:
-    rows = taxonomy.select("newID", "newType", "Weight")
-    return rows if fanout else rows.distinct()
+    return taxonomy.select("newID", "newType", "Weight") if fanout else distinct_taxonomy(taxonomy)
 
 
 def label_incidents(incidents: DataFrame, taxonomy: DataFrame, fanout: bool = True) -> DataFrame:
@@ -34,9 +33,7 @@ def label_incidents(incidents: DataFrame, taxonomy: DataFrame, fanout: bool = Tr
 def star_join(incidents: DataFrame, taxonomy: DataFrame, areas: DataFrame,
               fanout: bool = True) -> DataFrame:
     """Incident x taxonomy rows of its category x the areas row of its ZIP."""
-    tax = taxonomy.select("newID", "newType")
-    if not fanout:
-        tax = tax.distinct()
+    tax = _categories(taxonomy, fanout).select("newID", "newType")
     dims = areas.select("ZIPCode", "Neighborhood", "Borough")
     return (incidents.join(tax, incidents["crimeID"] == tax["newID"], "inner")
             .join(dims, "ZIPCode", "inner")
@@ -47,7 +44,7 @@ def _category_rows(taxonomy: DataFrame, fanout: bool) -> DataFrame:
     """Per category id: its label and how many times an incident counts."""
     if fanout:
         return taxonomy.groupBy("newID", "newType").agg(F.count(F.lit(1)).alias("_m"))
-    return taxonomy.select("newID", "newType").distinct().withColumn("_m", F.lit(1).cast("long"))
+    return distinct_taxonomy(taxonomy).select("newID", "newType").withColumn("_m", F.lit(1).cast("long"))
 
 
 def counts_by_category(incidents: DataFrame, taxonomy: DataFrame, fanout: bool = True,
@@ -73,7 +70,6 @@ def counts_by_neighborhood(incidents: DataFrame, taxonomy: DataFrame, areas: Dat
         factors = taxonomy.groupBy("newID").agg(F.count(F.lit(1)).alias("_m"))
     else:
         factors = taxonomy.select("newID").distinct().withColumn("_m", F.lit(1).cast("long"))
-    factors = factors
     dims = areas.select("ZIPCode", "Neighborhood")
     return (cells.join(factors, cells["crimeID"] == factors["newID"], "inner")
             .join(dims, "ZIPCode", "inner")

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citysafe.functions.rings import coordinates_to_numbers
 from citysafe.functions.timeutil import utc_day
 from citysafe.operators import audits, classify, geometry, locate, scoring, spatial, summaries
-from citysafe.sources.tables import read_areas, read_table
+from citysafe.sources.tables import read_areas, read_table, register_views
 
 
 def _complaints(spark, d):
@@ -277,7 +278,7 @@ def map_layer_rows(report: DataFrame, k: int = 10) -> DataFrame:
     """Map features of a report, flattened, with their quantile class."""
     features = report.select(
         "ZIPCode", "Safety_Score", F.col("type").alias("geometry_type"),
-        geometry.ring_to_numbers_from_report(F.col("coordinates")).alias("coordinates"))
+        coordinates_to_numbers(F.col("coordinates")).alias("coordinates"))
     return classify.quantile_classes(features, "Safety_Score", k)
 
 
@@ -339,17 +340,15 @@ def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.hotspot_clusters(_complaints(spark, tables_dir))
 
 
-HOLDOUT_SEED = 20240229
-
-
 def _zip_training(spark: SparkSession, tables_dir: str):
-    """Labelled history points (known ZIP, both coordinates), split 80/20 at random."""
+    """Labelled history points (known ZIP, both coordinates), split 80/20 by point, so copies stay together."""
     zips = read_areas(spark, tables_dir).select("ZIPCode")
     labelled = (_history(spark, tables_dir)
                 .where(F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull())
                 .join(zips, "ZIPCode", "left_semi")
                 .select("Latitude", "Longitude", "ZIPCode"))
-    train, held = labelled.randomSplit([0.8, 0.2], seed=HOLDOUT_SEED)
+    fifth = F.pmod(F.xxhash64("Latitude", "Longitude"), F.lit(5))
+    train, held = (labelled.where(fifth != 0), labelled.where(fifth == 0))
     return train, held
 
 
@@ -365,6 +364,7 @@ def learn_zip_from_point(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def learn_zip_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of the learned ZIP model and of the nearest-centroid baseline."""
+    fifth = F.pmod(F.xxhash64("Latitude", "Longitude"), F.lit(5))
     train, held = _zip_training(spark, tables_dir)
     model = spatial.learn_zip_model(train)
     predicted = spatial.predict_zip(held, model)
@@ -391,6 +391,46 @@ def zip_score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("Safety_Score") - previous).alias("change"))
 
 
+#: How much more often a category occurs in a neighborhood than in all of them.
+OVER_REPRESENTED_SQL = """
+WITH pairs AS (
+  SELECT a.Neighborhood, h.crimeID, count(*) AS incidents
+  FROM incident_history h JOIN areas a USING (ZIPCode)
+  WHERE h.crimeID IN (SELECT newID FROM taxonomy)
+  GROUP BY a.Neighborhood, h.crimeID)
+SELECT Neighborhood, crimeID, incidents,
+       (incidents / sum(incidents) OVER (PARTITION BY Neighborhood))
+       / (sum(incidents) OVER (PARTITION BY crimeID) / sum(incidents) OVER ()) AS quotient
+FROM pairs
+"""
+
+
+def sql_over_views(spark: SparkSession, tables_dir: str, query: str = OVER_REPRESENTED_SQL) -> DataFrame:
+    """The answer to any SQL text over the tables by name; by default, over-represented categories."""
+    register_views(spark, tables_dir)
+    return spark.sql(query)
+
+
+def score_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many points each category takes off each ZIP's score; NULL where its count is the same in every ZIP."""
+    areas = read_areas(spark, tables_dir).select("ZIPCode")
+    weights = _taxonomy(spark, tables_dir).groupBy(F.col("newID").alias("crimeID")).agg(
+        F.count("*").alias("m"), F.sum("Weight").alias("w"))
+    by_category, by_zip = Window.partitionBy("crimeID"), Window.partitionBy("ZIPCode")
+    least, most = F.min("X_n_i").over(by_category), F.max("X_n_i").over(by_category)
+    cells = scoring.cell_counts(_history(spark, tables_dir)).withColumn(
+        "place", F.when(most > least, (F.col("X_n_i") - least) / (most - least)))
+    terms = cells.join(weights, "crimeID").withColumn("terms", F.sum("m").over(by_zip))
+    return terms.join(areas, "ZIPCode").select(
+        "ZIPCode", "crimeID", F.col("X_n_i").cast("long").alias("incidents"),
+        (F.lit(100.0) * F.col("w") / 10 * F.col("place") / F.col("terms")).alias("points"))
+
+
+def heatmap_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents and their severity per web map tile, from zoom level 8 to 18."""
+    return spatial.heatmap_tiles(_complaints(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
 def report_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting delay per borough text and category label, to flag late reporting."""
     return audits.report_lag_profile(_complaints(spark, tables_dir), _taxonomy(spark, tables_dir))

@@ -82,8 +82,3 @@ CATEGORY_COUNTS = T.StructType([
     T.StructField("Crime_Type", T.StringType()),
     T.StructField("Crimes_Count", T.LongType()),
 ])
-
-NEIGHBORHOOD_COUNTS = T.StructType([
-    T.StructField("Neighborhood", T.StringType()),
-    T.StructField("Crimes_Count", T.LongType()),
-])

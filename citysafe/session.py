@@ -72,9 +72,4 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-__all__ = ["build_session", "checkpoint_root", "scratch_path", "local_path",
-           "is_local_path"]
+__all__ = ["build_session", "checkpoint_root", "scratch_path", "local_path"]

@@ -41,12 +41,6 @@ def read_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.withColumn("BoroughKey", borough_key(F.col("Borough")))
 
 
-def read_all(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    out = {name: read_table(spark, tables_dir, name) for name in TABLES}
-    out["areas"] = read_areas(spark, tables_dir)
-    return out
-
-
 def register_views(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = TABLES) -> None:
     """Expose the tables as temporary views under their names, for SQL.
 
