@@ -62,7 +62,8 @@ class ToxicityModel:
     def probabilities(self, block: Block) -> np.ndarray:
         text, bucket = _features(block, self.weights != 0)
         total = np.bincount(text, self.weights[bucket], len(block.offsets) - 1) + self.bias
-        return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+        with np.errstate(over="ignore"):  # far below zero the score is 0
+            return 1 / (1 + np.exp(-total))
 
 
 def _regression(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray,
