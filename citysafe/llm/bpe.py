@@ -29,6 +29,7 @@ from citysafe.llm.pieces import PieceIndex, take
 from citysafe.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+ROWS_AT_ONCE = 2000  # bounds a task's memory for pieces and ids
 _GAP = -1  # symbol between pieces; pairs with nothing
 
 
@@ -109,7 +110,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceIndex(MergeReplay(tokens).encode)
-        for batch in batches:
+        for batch in (x.slice(i, ROWS_AT_ONCE) for x in batches for i in range(0, x.num_rows, ROWS_AT_ONCE)):
             ids = pieces.encode(batch.column(1).to_pylist())
             yield pa.record_batch([batch.column(0), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],
                                   ["doc_id", "ids"])

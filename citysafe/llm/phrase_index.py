@@ -101,7 +101,8 @@ def find_phrases(index: DataFrame, wanted: DataFrame, slop: int = 0) -> DataFram
     rarest = (parts.groupBy("phrase", "length")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term")).alias("r"))
               .where("r.n > 0").select("phrase", "length", "r.offset", "r.term"))
-    starts = (postings.join(rarest, "term")
+    # One row per phrase; ``benchmark_hits`` bounds their number.
+    starts = (postings.join(F.broadcast(rarest), "term")
               .select("phrase", "length", "doc_id", "offset", F.explode("positions").alias("position"))
               .select("phrase", "length", "doc_id", (F.col("position") - F.col("offset")).alias("start"))
               .where(F.col("start") >= -slop))
