@@ -27,8 +27,18 @@ def duplicate_complaints(complaints: DataFrame) -> DataFrame:
 
 
 def conflicting_complaint_ids(complaints: DataFrame) -> DataFrame:
-    """Complaint numbers whose rows differ: versions, codes, first and last report."""
-    versions = complaints.select(*COMPLAINT_COLUMNS).distinct()
+    """Complaint numbers whose rows differ: versions, codes, first and last report.
+
+    One slim pass finds the numbers whose row hashes differ; only their rows
+    are then compared in full.
+    """
+    # A hash skips NULLs, so their places are hashed too.
+    row = F.xxhash64(*COMPLAINT_COLUMNS, *[F.isnull(c) for c in COMPLAINT_COLUMNS])
+    differing = (complaints.groupBy(F.col("CMPLNT_NUM").alias("_id"))
+                 .agg(F.min(row).alias("_low"), F.max(row).alias("_high"))
+                 .where("_low <> _high").select("_id"))
+    versions = (complaints.select(*COMPLAINT_COLUMNS)
+                .join(differing, F.col("CMPLNT_NUM").eqNullSafe(F.col("_id")), "left_semi").distinct())
     return (versions.groupBy("CMPLNT_NUM")
             .agg(F.count(F.lit(1)).alias("versions"),
                  F.sort_array(F.collect_set("KY_CD")).alias("codes"),
@@ -117,10 +127,15 @@ def zip_zero_complaints(complaints: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def distance_to_centroid(complaints: DataFrame, areas: DataFrame, strategy: str = "indexed") -> DataFrame:
-    """Planar distance from each placed complaint to its assigned centroid."""
-    placed = place_complaints(filter_locatable(complaints), areas, strategy)
-    return (placed.where(F.col("ZIPCode") != 0)
-            .select("CMPLNT_NUM", "ZIPCode", "distance"))
+    """Planar distance from each placed complaint to its assigned centroid.
+
+    Complaints that would fall to ZIP 0 are left out before placement: a
+    filter on the placed ZIP would compute every distance twice.
+    """
+    keys = areas.select(F.col("BoroughKey").alias("_key")).distinct()
+    placeable = (filter_locatable(complaints).where(F.col("Longitude").isNotNull())
+                 .join(keys, F.col(COMPLAINT_KEY) == F.col("_key"), "left_semi"))
+    return place_complaints(placeable, areas, strategy).select("CMPLNT_NUM", "ZIPCode", "distance")
 
 
 def distance_tie_points(complaints: DataFrame, areas: DataFrame) -> DataFrame:
@@ -128,14 +143,14 @@ def distance_tie_points(complaints: DataFrame, areas: DataFrame) -> DataFrame:
 
     Each distinct point searches the short list of its grid cell in the
     centroid index, which holds every centroid that can be nearest there,
-    ties included.
+    ties included. Cells with one candidate cannot tie and are skipped.
     """
     keys = [COMPLAINT_KEY, "Latitude", "Longitude"]
     points = (complaints.where(F.col("BORO_NM").isNotNull() & F.col("Latitude").isNotNull()
                                & F.col("Longitude").isNotNull())
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")))
     index = centroid_index(areas)
-    joined = points.join(index, points[COMPLAINT_KEY] == index["BoroughKey"], "inner")
+    joined = points.join(index, points[COMPLAINT_KEY] == index["BoroughKey"], "inner").where(F.size(grid_positions()) > 1)
     lat, lon, cands = F.col("Latitude"), F.col("Longitude"), F.col("candidates")
     # Candidates sorted by (distance, file order): the tied ones form a
     # prefix, whose length is the number of distances equal to the first.

@@ -203,16 +203,13 @@ def nearest_of_all(points: DataFrame, centres: DataFrame, out: str) -> DataFrame
     """Add ``out``: the nearest of ``centres`` over all boroughs.
 
     ``centres`` has ``ord`` (tie order), ``ZIPCode``, ``Latitude`` and
-    ``Longitude``. All centres share one candidate group, so the join is an
-    equi-join on that group key against one small row.
+    ``Longitude``. There is one per ZIP, so all of them fit one array, which
+    every task gets as the value of a scalar subquery.
     """
-    group = F.lit("*")
-    cands = centroid_candidates(centres.withColumn("BoroughKey", group)
-                                .withColumn("Neighborhood", F.lit(None).cast("string")))
-    keyed = points.withColumn("_group", group)
-    joined = keyed.join(cands, keyed["_group"] == cands["BoroughKey"], "left")
-    best = nearest_candidate(F.col("candidates"), F.col("Latitude"), F.col("Longitude"))
-    return joined.withColumn(out, best["ZIPCode"]).drop("candidates", "BoroughKey", "_group")
+    one_group = centres.withColumns({"BoroughKey": F.lit("*"), "Neighborhood": F.lit(None).cast("string")})
+    candidates = centroid_candidates(one_group).select("candidates").scalar()
+    best = nearest_candidate(F.col("_candidates"), F.col("Latitude"), F.col("Longitude"))
+    return points.withColumn("_candidates", candidates).withColumn(out, best["ZIPCode"]).drop("_candidates")
 
 
 def predict_zip(points: DataFrame, model: tuple[DataFrame, DataFrame], cell_size: float = 0.002,

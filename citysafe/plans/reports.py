@@ -6,6 +6,8 @@ and composes operators; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from citysafe.functions.timeutil import utc_day
 from citysafe.operators import audits, classify, geometry, locate, scoring, spatial, summaries
 from citysafe.sources.tables import read_areas, read_table, register_views
 
+log = logging.getLogger(__name__)
+
 
 def _complaints(spark, d):
     return read_table(spark, d, "complaints")
@@ -353,7 +357,12 @@ def _zip_training(spark: SparkSession, tables_dir: str):
 
 
 def learn_zip_from_point(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict a ZIP for complaints whose borough text matches no centroid borough."""
+    """Predict a ZIP for complaints whose borough text matches no centroid borough.
+
+    The model's held-out accuracy and that of the nearest centroid are logged.
+    """
+    measured = learn_zip_accuracy(spark, tables_dir).first()
+    log.info("ZIP model over %d held-out points: accuracy %s, nearest centroid %s", *measured)
     train, _ = _zip_training(spark, tables_dir)
     model = spatial.learn_zip_model(train)
     keys = read_areas(spark, tables_dir).select("BoroughKey").distinct()
@@ -364,7 +373,6 @@ def learn_zip_from_point(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def learn_zip_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of the learned ZIP model and of the nearest-centroid baseline."""
-    fifth = F.pmod(F.xxhash64("Latitude", "Longitude"), F.lit(5))
     train, held = _zip_training(spark, tables_dir)
     model = spatial.learn_zip_model(train)
     predicted = spatial.predict_zip(held, model)

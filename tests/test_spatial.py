@@ -74,6 +74,13 @@ def test_learned_zip_beats_baseline(spark):
     assert acc["accuracy"] >= 0.95 * acc["baselineAccuracy"]
 
 
+def test_predictions_report_their_accuracy(spark, caplog):
+    with caplog.at_level("INFO", logger=reports.__name__):
+        reports.learn_zip_from_point(spark, tables_dir("sf0.001"))
+    count, accuracy, baseline = caplog.records[-1].args
+    assert count > 0 and 0 <= accuracy <= 1 and 0 <= baseline <= 1
+
+
 def test_predictions_only_for_unmatched_boroughs(spark):
     folder = tables_dir("sf0.001")
     rows = reports.learn_zip_from_point(spark, folder).collect()
