@@ -15,6 +15,8 @@ meet. Every pair that meets is verified on its texts, so results are exact.
 Equal sets collapse to one representative first. Where many documents meet in
 one part, they are compared with the smallest of them, and then only pairs
 across groups that are still apart are compared, never all pairs of a group.
+Of those, pairs whose whole sketches differ in too many bits are dropped before
+any text is fetched.
 
 Defined results: a null text or one without words has no shingles and links
 with nothing; a text with fewer words than a shingle is one shingle. Columns
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citysafe.llm.textblocks import NON_BLANK, Block, SpanHasher, as_long, byte_values, mix, owner, split_words, text_blocks
@@ -38,6 +40,7 @@ from citysafe.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
+SKETCH_WORDS = 8  # 64-bit words of a whole-set sketch; sets beyond some 1,300 shingles are rarely told apart by it
 
 
 def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +85,21 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def parity_sketch(mixed: np.ndarray) -> np.ndarray:
+    """``SKETCH_WORDS`` integers in which each shingle, given by its mixed hash, flips one bit."""
+    bit = ((mixed >> np.uint64(32)) * np.uint64(64 * SKETCH_WORDS)) >> np.uint64(32)
+    flips = np.bincount(bit.astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sets of ``n_x`` and ``n_y`` shingles can be similar, given that they differ in no fewer shingles than bits."""
+    bits = sum(F.bit_count(F.col("bits_x")[i].bitwiseXOR(F.col("bits_y")[i])) for i in range(SKETCH_WORDS))
+    return bits * (100 + percent) <= (F.col("n_x") + F.col("n_y")) * (100 - percent)
+
+
 def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, a hash of the set, and its part keys.
+    """Per document: set size, a hash of the set, its whole sketch, and its part keys.
 
     Of equal sets in a task only the first document carries keys. A key that
     several of the task's documents share is listed in ``shared`` for all but
@@ -94,15 +110,17 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            sizes, marks, keys, seen = [], [], [], set()
+            sizes, marks, bits, keys, seen = [], [], [], [], set()
             for block in text_blocks(batch.column(1)):
                 shingles, offsets = shingle_sets(block, words)
-                total = np.append(np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64))
+                mixed = mix(shingles)
+                total = np.append(np.uint64(0), np.cumsum(mixed, dtype=np.uint64))
                 sums = total[offsets[1:]] - total[offsets[:-1]]
                 for low, high, total_hash in zip(offsets[:-1], offsets[1:], sums.tolist()):
                     mark = (int(high - low), total_hash)
                     sizes.append(mark[0])
                     marks.append(mark[1])
+                    bits.append(parity_sketch(mixed[low:high]))
                     keys.append(part_keys(shingles[low:high], percent) if mark not in seen else np.zeros(0, np.uint64))
                     seen.add(mark)
             counts = np.array([len(x) for x in keys], np.int64)
@@ -115,11 +133,14 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 ends = np.append(0, np.cumsum(np.bincount(row[chosen], minlength=len(keys))))
                 return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), as_long(flat[chosen]))
 
+            words_at = pa.array(np.arange(len(bits) + 1, dtype=np.int32) * SKETCH_WORDS)
             yield pa.record_batch([pa.array(ids), pa.array(sizes, pa.int64()), as_long(np.array(marks, np.uint64)),
-                                   lists(~later), lists(later)], ["doc_id", "n_shingles", "mark", "keys", "shared"])
+                                   pa.ListArray.from_arrays(words_at, pa.array(np.concatenate(bits))),
+                                   lists(~later), lists(later)],
+                                  ["doc_id", "n_shingles", "mark", "bits", "keys", "shared"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        task, "doc_id long, n_shingles long, mark long, keys array<long>, shared array<long>")
+        task, "doc_id long, n_shingles long, mark long, bits array<long>, keys array<long>, shared array<long>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -178,9 +199,11 @@ def similarity_classes(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     placed = met.join(groups, met.doc_id == groups.id, "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("g"))
     main = (placed.groupBy("key", "g").count().groupBy("key")
             .agg(F.max_by("g", F.struct("count", "g")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    apart = stored(placed.join(main, "key"), "apart")
-    few = apart.where("g != main").select("key", F.col("doc_id").alias("x"), F.col("g").alias("h"))
-    rest = (few.join(apart, "key").where("g != h")
+    whole = sketches.select("doc_id", F.col("n_shingles").alias("n_y"), F.col("bits").alias("bits_y"))
+    apart = stored(placed.join(main, "key").join(whole, "doc_id"), "apart")
+    few = apart.where("g != main").select("key", F.col("doc_id").alias("x"), F.col("g").alias("h"),
+                                          F.col("n_y").alias("n_x"), F.col("bits_y").alias("bits_x"))
+    rest = (few.join(apart, "key").where("g != h").where(_may_be_similar(percent))
             .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     links = links.unionByName(_similar(rest, texts, words, percent))
