@@ -3,12 +3,11 @@
 import random
 import re
 
-import pytest
-
 import numpy as np
+import pytest
 
 from citysafe.llm.phrase_index import benchmark_hits, build_index, find_phrases, phrases
-from citysafe.llm.sketch_join import similarity_classes
+from citysafe.llm.sketch_join import parity_sketch, similarity_classes
 from citysafe.llm.textblocks import mix
 from tests.llm.rows import documents, odd_texts, sentence
 
@@ -75,5 +74,5 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_members():
     pool = rng.integers(0, 1 << 63, 900, dtype=np.uint64)
     for common, more in ((0, 1), (0, 400), (300, 0), (300, 7), (500, 200)):
         one, other = pool[:common + more], np.append(pool[:common], pool[common + more:common + 2 * more])
-        bits = [sketch_join.parity_sketch(mix(x)) for x in (one, other)]
+        bits = [parity_sketch(mix(x)) for x in (one, other)]
         assert sum(int(x).bit_count() for x in (bits[0] ^ bits[1]).view(np.uint64)) <= 2 * more
