@@ -4,8 +4,11 @@ Base rules reject texts that are too short or repeat themselves. The rest is
 judged by its distribution: a histogram of character classes and one of the
 language's most common words are compared with those of the whole language by
 Jensen-Shannon distance (0: equal, 1: nothing in common). A text that is far
-from its language in either is rejected. Distances of short texts say little,
-so texts under a minimum length pass.
+from its language in either is rejected. How far texts usually lie from their
+language's common words depends on the language and the corpus, so that limit
+comes from the distances themselves: a high quantile of those of the language,
+plus a margin. Distances of short texts say little, so texts under a minimum
+length pass and do not count for the limit.
 
 Defined results: a null text has no words and fails the base rules; a missing
 language is a language of its own; an empty table gives an empty result.
@@ -17,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citysafe.session import scratch_path
 from citysafe.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\f\r"
@@ -27,7 +31,8 @@ MAX_REPEAT_PERCENT = 30
 COMMON_WORDS = 12  # per language
 COMMON_LENGTH = 5  # letters; the most common words of a language are short
 MAX_CHARACTER_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.6
+WORD_QUANTILE = 0.8  # poor texts may be a fifth of a language before they raise its limit
+WORD_MARGIN = 0.15
 MIN_CHARACTERS = 200  # for comparing characters
 MIN_DISTANCE_WORDS = 60  # for comparing words
 
@@ -136,11 +141,20 @@ def judge_rules(docs: DataFrame) -> DataFrame:
     rows = rows.select("*", _distance(_character_counts(), F.col("character_shares")).alias("character_distance"),
                        _distance(word_counts, F.col("word_shares")).alias("word_distance"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    far = (((F.col("word_chars") >= MIN_CHARACTERS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE))
-           | ((F.col("n_words") >= MIN_DISTANCE_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return rows.select("doc_id", *(F.col(c).cast("long").alias(c) for c in counts), failed.alias("base_failed"),
-                       (~failed & ~F.coalesce(far, F.lit(False))).alias("kept"), "character_distance", "word_distance")
+    # Stored, so that the limits do not take a second pass over the texts.
+    path = scratch_path(docs.sparkSession, "rule-statistics")
+    rows.select("doc_id", "lang", *(F.col(c).cast("long").alias(c) for c in counts), failed.alias("base_failed"),
+                "character_distance", "word_distance").write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    comparable = ~F.col("base_failed") & (F.col("n_words") >= MIN_DISTANCE_WORDS)
+    limits = rows.where(comparable).groupBy("lang").agg(
+        (F.percentile_approx("word_distance", WORD_QUANTILE, 10_000) + WORD_MARGIN).alias("max_word_distance"))
+    far = (((F.col("word_chars") >= MIN_CHARACTERS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE))
+           | (comparable & (F.col("word_distance") > F.col("max_word_distance"))))
+    return rows.join(F.broadcast(limits), "lang", "left").select(
+        "doc_id", *counts, "base_failed", (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"),
+        "character_distance", "word_distance")
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

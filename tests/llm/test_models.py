@@ -76,3 +76,15 @@ def test_rule_statistics_equal_plain_counts(spark):
                                       len(lines) - len(set(lines)), len(again), failed)
         assert not (failed and got[i].kept)
     assert quality_rules.judge_rules(documents(spark, [])).count() == 0
+
+
+def test_fragments_without_common_words_are_rejected(spark):
+    # The texts and table fragments are made up for the test.
+    rng = random.Random(4)
+    common = ["the", "of", "and", "to", "in", "is", "it", "for", "as", "was", "on", "at"]
+    texts = [" ".join(rng.choice(common) if rng.random() < 0.4 else sentence(rng, 1) for _ in range(150)) for _ in range(90)]
+    texts += [sentence(rng, 150).replace(" ", " | ") for _ in range(6)]
+    got = {r.doc_id: r for r in quality_rules.judge_rules(documents(spark, texts)).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [i for i, r in sorted(got.items()) if not r.kept] == list(range(90, 96))
+    assert all(r.character_distance < quality_rules.MAX_CHARACTER_DISTANCE and r.word_distance < 0.6 for r in got.values())
