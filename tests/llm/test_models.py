@@ -51,6 +51,16 @@ def test_text_unlike_the_trusted_one_is_rejected(spark):
     assert kneser_ney.judge_quality(documents(spark, texts), _labels(spark, [])).where("not kept").count() == 0
 
 
+def test_text_a_little_worse_than_the_trusted_one_is_rejected(spark):
+    # The texts are made up for the test; in the poor ones every sixth word or so is none of the vocabulary.
+    rng = random.Random(6)
+    vocabulary = sentence(rng, 400).split(" ")
+    texts = [" ".join(rng.choices(vocabulary, k=200)) for _ in range(120)]
+    texts += [" ".join(sentence(rng, 1) if rng.random() < 0.15 else rng.choice(vocabulary) for _ in range(200)) for _ in range(6)]
+    got = {r.doc_id: r for r in kneser_ney.judge_quality(documents(spark, texts), _labels(spark, [(i, 1, 0) for i in range(100)])).collect()}
+    assert [i for i, r in sorted(got.items()) if not r.kept] == list(range(120, 126))
+
+
 def test_probabilities_after_a_context_add_up_to_one(spark):
     seen = spark.createDataFrame([((97 << 24) | (98 << 16) | (99 << 8) | c, n) for c, n in ((97, 3), (98, 1), (99, 2), (100, 1))]
                                  + [((98 << 24) | (98 << 16) | (99 << 8) | 97, 1)], "gram long, n long")
