@@ -22,14 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysafe.llm.pieces import PieceIndex, take
+from citysafe.llm.pieces import SPLIT_PATTERN, PartIndex, binary_column, take, text_slices
 from citysafe.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-ROWS_AT_ONCE = 2000  # bounds a task's memory for pieces and ids
 _GAP = -1  # symbol between pieces; pairs with nothing
 
 
@@ -109,11 +109,18 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     tokens = read_ranks(ranks_path)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceIndex(MergeReplay(tokens).encode)
-        for batch in (x.slice(i, ROWS_AT_ONCE) for x in batches for i in range(0, x.num_rows, ROWS_AT_ONCE)):
-            ids = pieces.encode(batch.column(1).to_pylist())
-            yield pa.record_batch([batch.column(0), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],
-                                  ["doc_id", "ids"])
+        replay, split = MergeReplay(tokens), regex.compile(SPLIT_PATTERN).findall
+
+        def encode_parts(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            pieces = [split(part) for part in parts]
+            ids, counts = replay.encode([piece for found in pieces for piece in found])
+            ends = np.append(0, np.cumsum(counts))[np.cumsum([len(found) for found in pieces])]
+            return ids, np.diff(ends, prepend=0)
+
+        index = PartIndex(encode_parts)
+        for batch in text_slices(batches, 1):
+            ids, offsets = index.encode(batch.column(1).to_pylist())
+            yield pa.record_batch([batch.column(0), binary_column(ids.astype("<u4"), offsets)], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(task, "doc_id long, ids binary")
 

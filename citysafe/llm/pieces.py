@@ -1,18 +1,25 @@
-"""Split texts into the pieces that a byte-level tokenizer encodes one by one.
+"""Encode texts by their distinct parts.
 
-Pieces repeat a lot, so a task numbers the distinct ones, encodes each once
-and puts documents together from the results.
+Space-separated parts repeat a lot. A task numbers the distinct ones, encodes
+each once and puts texts together from the results. This is right for every
+tokenizer whose pieces never reach across a space that a non-blank follows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Contractions, words and numbers with an optional leading space, other symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SLICE_BYTES = 4 << 20  # text that a task encodes at once; a longer text is encoded by itself
+_CUT = re.compile(r" (?=\S)")
+_BLANK_RUN = re.compile(r" (?:\s|\Z)")
 
 
 def take(values: np.ndarray, offsets: np.ndarray, which: np.ndarray) -> np.ndarray:
@@ -22,28 +29,70 @@ def take(values: np.ndarray, offsets: np.ndarray, which: np.ndarray) -> np.ndarr
     return values[np.arange(length.sum()) + np.repeat(offsets[which] - before, length)]
 
 
-class PieceIndex:
-    """Token ids of the distinct pieces seen so far, forgotten when they exceed ``most`` pieces."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices that hold about ``SLICE_BYTES`` of text each."""
+    for batch in batches:
+        lengths = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
+        ends = np.cumsum(lengths)
+        first = 0
+        while first < batch.num_rows:
+            limit = ends[first] - lengths[first] + SLICE_BYTES
+            last = max(first + 1, int(np.searchsorted(ends, limit, "right")))
+            yield batch.slice(first, last - first)
+            first = last
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 300_000):
-        self._encode, self._most = encode, most
-        self._split = regex.compile(SPLIT_PATTERN).findall
+
+def binary_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary value per span of ``ids``."""
+    places = (offsets * ids.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(places), pa.py_buffer(ids)])
+
+
+class _Numbers(dict):
+    """Numbers parts as they are first looked up; ``names`` lists what they stand for."""
+
+    def __init__(self, names: list[str], lead: str):
+        super().__init__()
+        self._names, self._lead = names, lead
+
+    def __missing__(self, part: str) -> int:
+        self[part] = number = len(self._names)
+        self._names.append(self._lead + part)
+        return number
+
+
+class PartIndex:
+    """Token ids of the distinct parts seen so far, forgotten when they exceed ``most``.
+
+    ``encode_parts`` gives the ids of all parts in a row and the number of ids
+    of each. ``lead`` is what a part after the first keeps of the space before it.
+    """
+
+    def __init__(self, encode_parts: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], lead: str = " ",
+                 most: int = 300_000):
+        self._encode_parts, self._lead, self._most = encode_parts, lead, most
         self._forget()
 
     def _forget(self) -> None:
-        self._number: dict[str, int] = {}
+        self._names: list[str] = []
+        self._first, self._later = _Numbers(self._names, ""), _Numbers(self._names, self._lead)
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Token ids of each text; a null text has none."""
-        if len(self._number) > self._most:
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each begins, with the end; a null text has none."""
+        if len(self._names) > self._most:
             self._forget()
-        number, known = self._number, len(self._number)
-        coded = [np.array([number.setdefault(p, len(number)) for p in self._split(text or "")], np.int64)
-                 for text in texts]
-        new = list(number)[known:]
-        if new:
-            ids, counts = self._encode(new)
+        known, codes, ends = len(self._names), [], [0]
+        for text in texts:
+            if text:
+                parts = _CUT.split(text) if _BLANK_RUN.search(text) else text.split(" ")
+                codes.append(self._first[parts[0]])
+                codes.extend(map(self._later.__getitem__, islice(parts, 1, None)))
+            ends.append(len(codes))
+        if len(self._names) > known:
+            ids, counts = self._encode_parts(self._names[known:])
             self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
             self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(counts)])
-        return [take(self._ids, self._offsets, codes) for codes in coded]
+        which = np.array(codes, np.int64)
+        length = np.append(0, np.cumsum(np.diff(self._offsets)[which]))
+        return take(self._ids, self._offsets, which), length[ends]

@@ -25,13 +25,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citysafe.llm.elias_fano import EliasFano
-from citysafe.llm.pieces import PieceIndex
+from citysafe.llm.pieces import PartIndex, text_slices
 from citysafe.session import scratch_path
 from citysafe.sources.tables import read_table
 
@@ -42,11 +43,25 @@ _TRAILER = "<4sBQQQQ"  # mark, bytes per id, ids, bytes of boundaries, documents
 _MARK = b"TOK1"
 
 
-def text_encoder(tokenizer_json: str) -> tuple[Callable[[list[str | None]], list[np.ndarray]], int]:
-    """A function from texts to id arrays, and the size of the vocabulary.
-
-    Plain byte-level tokenizers encode each piece of a text by itself, so
-    distinct pieces are encoded once. Others get whole texts.
+def _lead(spec: dict) -> str | None:
+    """What the tokenizer keeps of a space before a part that it encodes by itself; None if it has no such parts."""
+    split = spec["pre_tokenizer"] or {}
+    if (spec["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+            and not split.get("add_prefix_space")):
+        return " "
+    first = (split.get("pretokenizers") or [split])[0]
+    local = {x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])} <= {"NFC", "Replace", "Lowercase"}
+    if (local and first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]
+            and not regex.search(first["pattern"]["Regex"], " ")):
+        return ""
+    return None
+
+
+def text_encoder(tokenizer_json: str) -> tuple[Callable[[list[str | None]], tuple[np.ndarray, np.ndarray]], int]:
+    """A function from texts to their ids in a row and where each text begins, and the size of the vocabulary.
+
+    Tokenizers that never join what a space parts encode the distinct parts
+    once. Others get whole texts.
     """
     from tokenizers import Tokenizer
 
@@ -54,19 +69,21 @@ def text_encoder(tokenizer_json: str) -> tuple[Callable[[list[str | None]], list
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
 
-    def encode(texts: list[str | None]) -> list[np.ndarray]:
-        found = tokenizer.encode_batch_fast([x or "" for x in texts], add_special_tokens=False)
-        return [np.array(x.ids, np.uint32) for x in found]
+    def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in tokenizer.encode_batch_fast([x or "" for x in texts], add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
 
-    def encode_pieces(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = encode(pieces)
-        return np.concatenate(ids), np.array([len(x) for x in ids])
+    def encode_whole(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = encode(texts)
+        return ids, np.append(0, np.cumsum(counts))
 
-    spec = json.loads(tokenizer_json)
-    split = spec["pre_tokenizer"] or {}
-    by_piece = (spec["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                and not split.get("add_prefix_space"))
-    return (PieceIndex(encode_pieces).encode if by_piece else encode), tokenizer.get_vocab_size()
+    lead = _lead(json.loads(tokenizer_json))
+    return encode_whole if lead is None else PartIndex(encode, lead).encode, tokenizer.get_vocab_size()
+
+
+def with_end_ids(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Append ``end_id`` to each text's ids."""
+    return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> DataFrame:
@@ -75,7 +92,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
         tokenizer_json = file.read()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch = next(batches, None)
+        slices = text_slices(batches, 1)
+        batch = next(slices, None)
         if batch is None:
             return
         encode, vocabulary = text_encoder(tokenizer_json)
@@ -87,11 +105,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str) -> Data
         lengths, ids = [], []
         with store.open_output_stream(f"{root}/{name}") as out:
             while batch is not None:
-                for found in encode(batch.column(1).to_pylist()):
-                    out.write(np.append(found, END_ID).astype(width).tobytes())
-                    lengths.append(len(found) + 1)
+                found, offsets = with_end_ids(*encode(batch.column(1).to_pylist()), END_ID)
+                out.write(found.astype(width).tobytes())
+                lengths += np.diff(offsets).tolist()
                 ids += batch.column(0).to_pylist()
-                batch = next(batches, None)
+                batch = next(slices, None)
             boundaries = EliasFano.encode(np.cumsum(lengths)).to_bytes()
             missing = ids.count(None)
             out.write(boundaries + np.array(ids[missing:], "<i8").tobytes())
