@@ -26,6 +26,7 @@ from citysafe.operators import geometry, locate, scoring, summaries
 from citysafe.session import checkpoint_root
 from citysafe.sources.csv_io import csv_reader, write_csv, write_single_csv
 from citysafe.sources.geojson import write_geojson
+from citysafe.sources.published import publish
 
 
 @dataclass(frozen=True)
@@ -92,3 +93,13 @@ def full_scoring_run(complaints: DataFrame, areas: DataFrame, taxonomy: DataFram
 def map_layer_job(report: DataFrame, path: str, shards: int = 1) -> None:
     """Write report rows as a GeoJSON layer (properties ZIPCode and Safety_Score)."""
     write_geojson(geometry.geojson_features(report), path, shards)
+
+
+def publish_boundaries(shapes: DataFrame, root: str) -> None:
+    """Replace the polygons published under ``root``, or fail and leave them if any ring is malformed."""
+    polygons = geometry.project_polygons(shapes)
+    bad = polygons.where("coordinates is null").select("ZIPCode").distinct().orderBy("ZIPCode").limit(20).collect()
+    if bad:
+        codes = ", ".join("without postal code" if row.ZIPCode is None else str(row.ZIPCode) for row in bad)
+        raise ValueError(f"malformed boundary rings, nothing published: {codes}")
+    publish(polygons, root)

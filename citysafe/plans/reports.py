@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from citysafe.functions.rings import coordinates_to_numbers
 from citysafe.functions.timeutil import utc_day
-from citysafe.operators import audits, classify, geometry, locate, scoring, spatial, summaries
+from citysafe.operators import audits, boundaries, classify, geometry, locate, patterns, scoring, spatial, summaries
+from citysafe.session import scratch_path
 from citysafe.sources.tables import read_areas, read_table, register_views
 
 log = logging.getLogger(__name__)
@@ -453,3 +454,36 @@ def precinct_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     incidents = current_incidents(spark, tables_dir, keep=("ADDR_PCT_CD",))
     return scoring.area_scores(incidents, _taxonomy(spark, tables_dir), area="ADDR_PCT_CD")
+
+
+def boundary_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every placed complaint's ZIP beside the ZIPs whose boundaries really enclose its point."""
+    return boundaries.boundary_placement(_complaints(spark, tables_dir), read_areas(spark, tables_dir),
+                                         _shapes(spark, tables_dir))
+
+
+def near_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, the share of incidents that follow another one close by within two weeks."""
+    return patterns.near_repeats(_complaints(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def surge_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a ZIP has far more incidents than in its preceding twelve weeks."""
+    return patterns.surge_alerts(current_incidents(spark, tables_dir, keep=("RPT_DT",)), read_areas(spark, tables_dir))
+
+
+def forecast_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of each ZIP's incidents for the latest month and the next; the errors of both ways are logged."""
+    path = scratch_path(spark, "forecast")
+    patterns.forecast_incidents(current_incidents(spark, tables_dir, keep=("RPT_DT",)),
+                                read_areas(spark, tables_dir)).write.parquet(path)
+    forecast = spark.read.parquet(path)
+    for row in patterns.forecast_errors(forecast).collect():  # one row
+        log.info("forecast for %s: error %s, repeating the month before %s", *row)
+    return forecast.drop("repeated")
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the forecast for the latest month beside that of repeating the month before."""
+    incidents = current_incidents(spark, tables_dir, keep=("RPT_DT",))
+    return patterns.forecast_errors(patterns.forecast_incidents(incidents, read_areas(spark, tables_dir)))
