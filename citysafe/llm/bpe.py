@@ -109,15 +109,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     tokens = read_ranks(ranks_path)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay, split = MergeReplay(tokens), regex.compile(SPLIT_PATTERN).findall
-
-        def encode_parts(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            pieces = [split(part) for part in parts]
-            ids, counts = replay.encode([piece for found in pieces for piece in found])
-            ends = np.append(0, np.cumsum(counts))[np.cumsum([len(found) for found in pieces])]
-            return ids, np.diff(ends, prepend=0)
-
-        index = PartIndex(encode_parts)
+        index = PartIndex(MergeReplay(tokens).encode, regex.compile(SPLIT_PATTERN).findall)
         for batch in text_slices(batches, 1):
             ids, offsets = index.encode(batch.column(1).to_pylist())
             yield pa.record_batch([batch.column(0), binary_column(ids.astype("<u4"), offsets)], ["doc_id", "ids"])

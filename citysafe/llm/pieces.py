@@ -49,9 +49,9 @@ def binary_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 class _Numbers(dict):
-    """Numbers parts as they are first looked up; ``names`` lists what they stand for."""
+    """Numbers strings as they are first looked up; ``names`` lists what they stand for."""
 
-    def __init__(self, names: list[str], lead: str):
+    def __init__(self, names: list[str], lead: str = ""):
         super().__init__()
         self._names, self._lead = names, lead
 
@@ -61,38 +61,66 @@ class _Numbers(dict):
         return number
 
 
-class PartIndex:
-    """Token ids of the distinct parts seen so far, forgotten when they exceed ``most``.
-
-    ``encode_parts`` gives the ids of all parts in a row and the number of ids
-    of each. ``lead`` is what a part after the first keeps of the space before it.
-    """
+class _Known:
+    """Ids of distinct strings, each encoded when it is first asked for; forgotten beyond ``most`` strings."""
 
-    def __init__(self, encode_parts: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], lead: str = " ",
-                 most: int = 300_000):
-        self._encode_parts, self._lead, self._most = encode_parts, lead, most
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], leads: tuple[str, ...], most: int):
+        self._encode, self._leads, self._most = encode, leads, most
         self._forget()
 
     def _forget(self) -> None:
         self._names: list[str] = []
-        self._first, self._later = _Numbers(self._names, ""), _Numbers(self._names, self._lead)
+        self._numbers = [_Numbers(self._names, lead) for lead in self._leads]
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each begins, with the end; a null text has none."""
+    def numbers(self) -> list[_Numbers]:
+        """One table per lead, from a string without the lead to its number; valid until the next call."""
         if len(self._names) > self._most:
             self._forget()
-        known, codes, ends = len(self._names), [], [0]
+        return self._numbers
+
+    def encode(self, numbers: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered strings in a row, and the number of ids before each, with the total."""
+        new = self._names[len(self._offsets) - 1:]
+        if new:
+            ids, counts = self._encode(new)
+            self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
+            self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(counts)])
+        which = np.array(numbers, np.int64)
+        return take(self._ids, self._offsets, which), np.append(0, np.cumsum(np.diff(self._offsets)[which]))
+
+
+class PartIndex:
+    """Encodes texts by their distinct parts, and these by their distinct pieces.
+
+    ``encode_pieces`` gives the ids of all pieces in a row and the number of ids
+    of each, and ``split`` the pieces of a part. ``lead`` is what a part after
+    the first keeps of the space before it. Memory is bounded by the number of
+    strings that are kept, ``most`` parts and as many pieces.
+    """
+
+    def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+                 split: Callable[[str], list[str]], lead: str = " ", most: int = 500_000):
+        self._split = split
+        self._pieces = _Known(encode_pieces, ("",), most)
+        self._parts = _Known(self._encode_parts, ("", lead), most)
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        number, codes, ends = self._pieces.numbers()[0], [], [0]
+        for part in parts:
+            codes.extend(map(number.__getitem__, self._split(part)))
+            ends.append(len(codes))
+        ids, before = self._pieces.encode(codes)
+        return ids, np.diff(before[ends])
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each begins, with the end; a null text has none."""
+        (first, later), codes, ends = self._parts.numbers(), [], [0]
         for text in texts:
             if text:
                 parts = _CUT.split(text) if _BLANK_RUN.search(text) else text.split(" ")
-                codes.append(self._first[parts[0]])
-                codes.extend(map(self._later.__getitem__, islice(parts, 1, None)))
+                codes.append(first[parts[0]])
+                codes.extend(map(later.__getitem__, islice(parts, 1, None)))
             ends.append(len(codes))
-        if len(self._names) > known:
-            ids, counts = self._encode_parts(self._names[known:])
-            self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
-            self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(counts)])
-        which = np.array(codes, np.int64)
-        length = np.append(0, np.cumsum(np.diff(self._offsets)[which]))
-        return take(self._ids, self._offsets, which), length[ends]
+        ids, before = self._parts.encode(codes)
+        return ids, before[ends]

@@ -35,7 +35,7 @@ from citysafe.sources.tables import read_table
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 BILLION = 1_000_000_000
-MOST_TERMS = 200_000  # distinct terms that a task counts before it passes them on
+MOST_TERMS = 500_000  # distinct terms that a task counts before it passes them on
 MATRIX_CELLS = 1 << 21  # vocabulary rows times sources that are compared at once
 #: Bytes of UTF-8 text to term bytes: letters in lower case, blanks for the rest of ASCII.
 _TERM_BYTES = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))

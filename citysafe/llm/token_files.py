@@ -22,6 +22,7 @@ import os
 import struct
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citysafe.llm.elias_fano import EliasFano
-from citysafe.llm.pieces import PartIndex, text_slices
+from citysafe.llm.pieces import SPLIT_PATTERN, PartIndex, text_slices
 from citysafe.session import scratch_path
 from citysafe.sources.tables import read_table
 
@@ -43,25 +44,27 @@ _TRAILER = "<4sBQQQQ"  # mark, bytes per id, ids, bytes of boundaries, documents
 _MARK = b"TOK1"
 
 
-def _lead(spec: dict) -> str | None:
-    """What the tokenizer keeps of a space before a part that it encodes by itself; None if it has no such parts."""
+def _parts(spec: dict) -> tuple[str, Callable[[str], list[str]]] | None:
+    """For ``PartIndex``, the lead and split of a tokenizer that never joins what a space parts; else None."""
     split = spec["pre_tokenizer"] or {}
     if (spec["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True)
             and not split.get("add_prefix_space")):
-        return " "
+        return " ", regex.compile(SPLIT_PATTERN).findall
     first = (split.get("pretokenizers") or [split])[0]
-    local = {x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])} <= {"NFC", "Replace", "Lowercase"}
-    if (local and first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]
-            and not regex.search(first["pattern"]["Regex"], " ")):
-        return ""
+    steps = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
+    if (steps == ["NFC", "Replace", "Lowercase"] and first.get("type") == "Split" and first["behavior"] == "Removed"
+            and first["invert"] and not regex.search(first["pattern"]["Regex"], " ")):
+        words = regex.compile(first["pattern"]["Regex"]).findall
+        # Composing characters may join pieces, so other parts are left to the tokenizer.
+        return "", lambda part: words(part.lower()) if part.isascii() else [part]
     return None
 
 
+@lru_cache(maxsize=2)  # a Python worker runs many tasks, which share what it has learned
 def text_encoder(tokenizer_json: str) -> tuple[Callable[[list[str | None]], tuple[np.ndarray, np.ndarray]], int]:
     """A function from texts to their ids in a row and where each text begins, and the size of the vocabulary.
 
-    Tokenizers that never join what a space parts encode the distinct parts
-    once. Others get whole texts.
+    Tokenizers that never join what a space parts encode distinct pieces once. Others get whole texts.
     """
     from tokenizers import Tokenizer
 
@@ -69,16 +72,16 @@ def text_encoder(tokenizer_json: str) -> tuple[Callable[[list[str | None]], tupl
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
 
-    def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in tokenizer.encode_batch_fast([x or "" for x in texts], add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+    def encode_pieces(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
 
     def encode_whole(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = encode(texts)
-        return ids, np.append(0, np.cumsum(counts))
+        found = [x.ids for x in tokenizer.encode_batch_fast([x or "" for x in texts], add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32), np.append(0, np.cumsum([len(x) for x in found]))
 
-    lead = _lead(json.loads(tokenizer_json))
-    return encode_whole if lead is None else PartIndex(encode, lead).encode, tokenizer.get_vocab_size()
+    parts = _parts(json.loads(tokenizer_json))
+    return encode_whole if parts is None else PartIndex(encode_pieces, parts[1], parts[0]).encode, tokenizer.get_vocab_size()
 
 
 def with_end_ids(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
