@@ -97,14 +97,24 @@ def _suffix(gram: str, length: int) -> Column:
     return F.col(gram).bitwiseAND(F.lit((1 << 8 * length) - 1))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def gram_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """(gram, logp) for every row of ``counts``: its last byte's log probability after the others."""
+    """(gram, logp) for every row of ``counts``: its last byte's log probability after the others.
+
+    Each order's counts are stored, so that no plan derives them again.
+    """
     known = counts.select("gram", F.lit(1 / 256).alias("p"))
     levels, level = [], counts.where("n > 0")
     for length in range(order, 0, -1):
         levels.append((length, *_order_tables(level)))
         # Shorter n-grams count the different bytes that precede them.
-        level = level.groupBy(_suffix("gram", length - 1).alias("gram")).agg(F.count("*").alias("n"))
+        if length > 1:
+            level = _stored(level.groupBy(_suffix("gram", length - 1).alias("gram")).agg(F.count("*").alias("n")), "continuations")
     for length, shares, contexts in reversed(levels):
         known = (known.withColumn("tail", _suffix("gram", length)).withColumn("context", F.shiftright("tail", 8))
                  .join(shares.withColumnRenamed("gram", "tail"), "tail", "left").join(contexts, "context", "left")
@@ -119,17 +129,13 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER) -> Dat
     """
     spark = docs.sparkSession
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
     marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     halves = docs.select("doc_id", "text", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"))
-    texts = halves.join(marks, "doc_id", "left").select("text", F.when(F.col("trusted"), F.col("half")).otherwise(-1).alias("half"))
-    counts = stored(_count_grams(texts, order), "gram-counts")
+    # Texts are dealt by id whatever the number of labels: their ids fit no broadcast at scale.
+    texts = halves.join(marks.hint("merge"), "doc_id", "left").select("text", F.when(F.col("trusted"), F.col("half")).otherwise(-1).alias("half"))
+    counts = _stored(_count_grams(texts, order), "gram-counts")
     # Stored one by one: a single plan for all models takes much of the driver's memory.
-    models = [stored(gram_probabilities(counts.select("gram", F.expr(n).alias("n")), order).withColumnRenamed("logp", name),
+    models = [_stored(gram_probabilities(counts.select("gram", F.expr(n).alias("n")), order).withColumnRenamed("logp", name),
                      "gram-probabilities") for name, n in MODELS.items()]
     table = reduce(lambda a, b: a.join(b, "gram"), models)
     shards = -(-counts.count() // SHARD_GRAMS) or 1
@@ -157,7 +163,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER) -> Dat
         sums = sums.groupBy("doc_id", "half", "n_bytes").agg(*(F.sum(name).alias(name) for name in MODELS))
     unlearned = F.when(F.col("trusted"), F.when(F.col("half") == 0, F.col("logp_0")).otherwise(F.col("logp_1")))
     sums = sums.join(marks, "doc_id", "left").withColumn("logp", F.coalesce(unlearned, "logp"))
-    return stored(sums.select("doc_id", "n_bytes", F.when(F.col("n_bytes") > 0, F.exp(-F.col("logp") / F.col("n_bytes")))
+    return _stored(sums.select("doc_id", "n_bytes", F.when(F.col("n_bytes") > 0, F.exp(-F.col("logp") / F.col("n_bytes")))
                               .alias("perplexity")), "perplexities")
 
 

@@ -29,6 +29,7 @@ from citysafe.sources.tables import read_table
 LENGTHS = (4, 6, 8)
 BUCKETS = 1 << 20
 MAX_TEXTS = 40_000
+STEP_ENTRIES = 1 << 20  # that a step of the regression handles at once
 MIN_DEVIATIONS = 5.0
 TOXIC_FROM = 0.3
 
@@ -66,16 +67,22 @@ class ToxicityModel:
             return 1 / (1 + np.exp(-total))
 
 
-def _regression(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray,
+def _regression(rows: np.ndarray, columns: np.ndarray, scale: np.ndarray, labels: np.ndarray,
                 rounds: int = 400, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression on sparse rows by gradient descent with adaptive steps."""
-    size = int(columns.max()) + 1 if len(columns) else 0
+    """Logistic regression by gradient descent with adaptive steps.
+
+    Entry i says that row ``rows[i]`` has the feature ``columns[i]``, whose value is always ``scale[columns[i]]``.
+    """
+    size, parts = len(scale), [slice(i, i + STEP_ENTRIES) for i in range(0, len(rows), STEP_ENTRIES)]
     weights, slope, spread = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
     for i in range(1, rounds + 1):
-        total = np.bincount(rows, values * weights[columns], len(labels)) + weights[-1]
+        scaled, total = weights[:-1] * scale, np.full(len(labels), weights[-1])
+        for part in parts:
+            total += np.bincount(rows[part], scaled[columns[part]], len(labels))
         error = (1 / (1 + np.exp(-total)) - labels) / len(labels)
-        gradient = np.append(np.bincount(columns, values * error[rows], size), error.sum())
-        gradient[:-1] += decay * weights[:-1]
+        gradient = np.append(decay * weights[:-1], error.sum())
+        for part in parts:
+            gradient[:-1] += scale * np.bincount(columns[part], error[rows[part]], size)
         slope = 0.9 * slope + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         weights -= 0.1 * (slope / (1 - 0.9**i)) / (np.sqrt(spread / (1 - 0.99**i)) + 1e-9)
@@ -102,7 +109,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> Toxic
                               ["bucket", "clean", "toxic"])
 
     counts = (texts.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket")
-              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic >= 5").toPandas())
+              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("bucket = -1 or clean + toxic >= 5").toPandas())
     size = counts[counts["bucket"] == -1]
     weights = np.zeros(BUCKETS, np.float64)
     if not len(size) or not size["clean"].iloc[0] or not size["toxic"].iloc[0]:
@@ -127,12 +134,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> Toxic
                                        batch.column(1)[block.first: block.last]], ["buckets", "toxic"])
 
     rows = texts.mapInArrow(collect, "buckets array<int>, toxic double").toPandas()
-    number = np.cumsum(keep) - 1
-    lengths = rows["buckets"].map(len).to_numpy(np.int64)
-    buckets = np.concatenate([*rows["buckets"], np.zeros(0, np.int32)]).astype(np.int64)
-    learned, bias = _regression(np.repeat(np.arange(len(rows)), lengths), number[buckets], ratio[buckets],
-                                rows["toxic"].to_numpy())
-    weights[np.flatnonzero(keep)[: len(learned)]] = learned
+    # 32-bit arrays: the driver holds two entries for each feature of each text that is learned from.
+    number = (np.cumsum(keep) - 1).astype(np.int32)
+    owners = np.repeat(np.arange(len(rows), dtype=np.int32), rows["buckets"].map(len).to_numpy(np.int64))
+    found = np.concatenate([np.zeros(0, np.int32), *(x for x in rows["buckets"] if len(x))])
+    toxic, columns = rows["toxic"].to_numpy(), number[found]
+    del rows, found
+    learned, bias = _regression(owners, columns, ratio[keep], toxic)
+    weights[keep] = learned
     return ToxicityModel(weights * ratio, bias)
 
 

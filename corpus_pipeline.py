@@ -37,11 +37,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = suffix_index.remove_repeats(docs, earlier_only=True, columns=others)
+    # One column holds all the others, whose names may be those that the operator uses itself.
+    rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document_row"))
+    cut = suffix_index.remove_repeats(rows, earlier_only=True, columns=("document_row",))
     text = F.when(F.col("n_removed") > 0, suffix_index.whole_characters("kept")).otherwise(F.decode("kept", "UTF-8"))
-    cut = cut.where("n_bytes = 0 or n_removed < n_bytes").withColumn("text", text)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = cut.where("n_bytes = 0 or n_removed < n_bytes").select("document_row", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*[new.get(c, F.col(f"document_row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Learned scorers on held-out rows of made-up text, and the rules against plain counting."""
 
+import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from citysafe.llm import kneser_ney, language_id, quality_rules, toxicity
 from tests.llm.rows import documents, odd_texts, sentence
@@ -22,6 +23,8 @@ def test_toxic_words_are_learned(spark):
     got = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
     assert all((got[i] >= 0.3) == (i % 4 == 0) for i in range(300, 400))
     assert got[400] == got[401] < 0.3 < got[402]
+    few = toxicity.fit(docs, _labels(spark, [(0, 1, 1), (1, 1, 0), (2, 1, 0)]))
+    assert {0 < r.score < 1 for r in toxicity.score(docs, few).collect()} == {True}
     empty = toxicity.fit(docs, _labels(spark, []))
     assert {r.score for r in toxicity.score(docs, empty).collect()} == {0.0}
 
@@ -70,6 +73,47 @@ def test_probabilities_after_a_context_add_up_to_one(spark):
     assert abs(rows.selectExpr("sum(exp(logp)) AS p").first().p - 1) < 1e-9
 
 
+def _plain_perplexity(text, trusted, order=4):
+    """Interpolated modified Kneser-Ney over bytes, computed level by level from dictionaries."""
+    def grams(x):
+        x = bytes(order - 1) + x.encode()
+        return [x[i: i + order] for i in range(len(x) - order + 1)]
+
+    level, levels = Counter(g for x in trusted for g in grams(x)), []
+    while True:
+        n = [sum(c == i for c in level.values()) for i in range(5)]
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0
+        cut = [i - (i + 1) * y * n[i + 1] / n[i] if n[i] else 0 for i in (1, 2, 3)]
+        cut = [c if c > 0 else i / 2 for i, c in enumerate(cut, 1)]
+        total, left = Counter(), Counter()
+        for g, c in level.items():
+            total[g[:-1]] += c
+            left[g[:-1]] += min(c, cut[min(c, 3) - 1])
+        levels.append((level, cut, total, left))
+        if len(next(iter(level))) == 1:
+            break
+        level = Counter(g[1:] for g in level)
+    logs = 0
+    for gram in grams(text):
+        p = 1 / 256
+        for length, (level, cut, total, left) in enumerate(reversed(levels), 1):
+            g = gram[-length:]
+            if total[g[:-1]]:
+                c = level[g]
+                p = (c - min(c, cut[min(c, 3) - 1]) if c else 0) / total[g[:-1]] + left[g[:-1]] / total[g[:-1]] * p
+        logs += math.log(p)
+    return math.exp(-logs / len(text.encode()))
+
+
+def test_perplexities_equal_a_plain_computation(spark):
+    rng = random.Random(9)
+    texts = [sentence(rng, rng.randint(1, 80)) for _ in range(30)] + ["é日 q", "zz", sentence(rng, 3000)]
+    trusted = spark.createDataFrame([(i,) for i in range(20)], "doc_id long")
+    got = {r.doc_id: r.perplexity for r in kneser_ney.perplexities(documents(spark, texts), trusted).collect()}
+    for i in range(20, len(texts)):  # a model never scores the texts that it has learned from
+        assert abs(got[i] / _plain_perplexity(texts[i], texts[:20]) - 1) < 1e-4
+
+
 def test_rule_statistics_equal_plain_counts(spark):
     texts = odd_texts()[:19] + odd_texts()[20:] + ["a b\nc\na b\n \n \n#1 $2\x0b|"]
     got = {r.doc_id: r for r in quality_rules.judge_rules(documents(spark, texts)).collect()}
