@@ -96,14 +96,15 @@ class PartIndex:
     ``encode_pieces`` gives the ids of all pieces in a row and the number of ids
     of each, and ``split`` the pieces of a part. ``lead`` is what a part after
     the first keeps of the space before it. Memory is bounded by the number of
-    strings that are kept, ``most`` parts and as many pieces.
+    strings that are kept.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 split: Callable[[str], list[str]], lead: str = " ", most: int = 500_000):
+                 split: Callable[[str], list[str]], lead: str = " ",
+                 most_parts: int = 500_000, most_pieces: int = 900_000):
         self._split = split
-        self._pieces = _Known(encode_pieces, ("",), most)
-        self._parts = _Known(self._encode_parts, ("", lead), most)
+        self._pieces = _Known(encode_pieces, ("",), most_pieces)
+        self._parts = _Known(self._encode_parts, ("", lead), most_parts)
 
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         number, codes, ends = self._pieces.numbers()[0], [], [0]

@@ -124,23 +124,21 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> Toxic
     ratio[counts["bucket"].to_numpy()[telling]] = np.log(
         ((toxic + 1) / (n_toxic + 2)) / ((clean + 1) / (n_clean + 2)))[telling]
     keep = ratio != 0
+    number = (np.cumsum(keep) - 1).astype(np.int32)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 text, bucket = _features(block, keep)
                 ends = np.searchsorted(text, np.arange(block.last - block.first + 1)).astype(np.int32)
-                yield pa.record_batch([pa.ListArray.from_arrays(pa.array(ends), pa.array(bucket.astype(np.int32))),
-                                       batch.column(1)[block.first: block.last]], ["buckets", "toxic"])
-
-    rows = texts.mapInArrow(collect, "buckets array<int>, toxic double").toPandas()
-    # 32-bit arrays: the driver holds two entries for each feature of each text that is learned from.
-    number = (np.cumsum(keep) - 1).astype(np.int32)
-    owners = np.repeat(np.arange(len(rows), dtype=np.int32), rows["buckets"].map(len).to_numpy(np.int64))
-    found = np.concatenate([np.zeros(0, np.int32), *(x for x in rows["buckets"] if len(x))])
-    toxic, columns = rows["toxic"].to_numpy(), number[found]
-    del rows, found
-    learned, bias = _regression(owners, columns, ratio[keep], toxic)
+                yield pa.record_batch([pa.ListArray.from_arrays(pa.array(ends), pa.array(number[bucket])),
+                                       batch.column(1)[block.first: block.last]], ["features", "toxic"])
+
+    # The driver holds two 32-bit numbers for each feature of each text that is learned from.
+    rows = texts.mapInArrow(collect, "features array<int>, toxic double").toArrow().combine_chunks()
+    features = rows.column("features").combine_chunks()
+    owners = np.repeat(np.arange(len(features), dtype=np.int32), np.asarray(features.value_lengths()))
+    learned, bias = _regression(owners, np.asarray(features.flatten()), ratio[keep], np.asarray(rows.column("toxic")))
     weights[keep] = learned
     return ToxicityModel(weights * ratio, bias)
 
