@@ -1,7 +1,11 @@
 """Planar geometry and borough matching keys."""
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def planar_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -22,3 +26,9 @@ def borough_key(borough: Column) -> Column:
     side is normalised; case, blanks and Unicode form of complaints matter.
     """
     return F.upper(borough)
+
+
+@F.pandas_udf(StringType())
+def loose_borough_key(borough: pd.Series) -> pd.Series:
+    """Borough text without spaces at its end, upper-cased and composed (NFC); for distinct spellings, not for every row."""
+    return borough.map(lambda text: unicodedata.normalize("NFC", text.rstrip(" ").upper()), na_action="ignore")

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citysafe.functions.geo import planar_distance
+from citysafe.functions.geo import loose_borough_key, planar_distance
 
 COMPLAINT_KEY = "BORO_NM"
 
@@ -293,3 +293,20 @@ def quarantine_complaints(complaints: DataFrame, taxonomy: DataFrame) -> DataFra
     return (drop_reason(complaints, taxonomy)
             .where(F.col("reason").isNotNull())
             .select("CMPLNT_NUM", "KY_CD", "BORO_NM", "Latitude", "Longitude", "reason"))
+
+
+def recover_zip_zero(complaints: DataFrame, areas: DataFrame) -> DataFrame:
+    """Complaints that fall to ZIP 0 only by the spelling of their borough, with the ZIP they should get.
+
+    Spellings may differ in case, Unicode form and spaces at the end. Each
+    distinct one is compared once; the complaints themselves are only placed.
+    """
+    known = complaints.dropna(subset=["BORO_NM", "Latitude", "Longitude"]).select("CMPLNT_NUM", "BORO_NM", "Latitude", "Longitude")
+    exact = areas.select(F.col("BoroughKey").alias("BORO_NM")).distinct()
+    spellings = known.select("BORO_NM").distinct().join(exact, "BORO_NM", "left_anti").select(
+        F.col("BORO_NM").alias("typed"), loose_borough_key("BORO_NM").alias("BORO_NM"))
+    loose = areas.withColumn("BoroughKey", loose_borough_key("Borough"))
+    meant = spellings.join(loose.select(F.col("BoroughKey").alias("BORO_NM")), "BORO_NM", "left_semi")
+    lost = known.withColumnRenamed("BORO_NM", "typed").join(meant, "typed")
+    placed = place_complaints(lost, loose).join(areas.select("ZIPCode", "Borough"), "ZIPCode")
+    return placed.select("CMPLNT_NUM", F.col("typed").alias("BORO_NM"), "Latitude", "Longitude", "Borough", "ZIPCode")

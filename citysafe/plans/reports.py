@@ -487,3 +487,8 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of the forecast for the latest month beside that of repeating the month before."""
     incidents = current_incidents(spark, tables_dir, keep=("RPT_DT",))
     return patterns.forecast_errors(patterns.forecast_incidents(incidents, read_areas(spark, tables_dir)))
+
+
+def recover_zip_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints at ZIP 0 only because of how their borough is spelt, with the ZIP they should get."""
+    return locate.recover_zip_zero(_complaints(spark, tables_dir), read_areas(spark, tables_dir))
