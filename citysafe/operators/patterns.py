@@ -149,3 +149,43 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     return known.groupBy("month").agg(
         F.sum(F.abs(F.col("predicted") - F.col("actual"))).alias("error"),
         F.sum(F.abs(F.coalesce("repeated", F.lit(0)) - F.col("actual"))).cast("double").alias("repeated_error"))
+
+
+def _month(ts: str) -> Column:
+    """Months since year 0 of a timestamp, in UTC."""
+    day = utc_day(F.col(ts))
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def nowcast_incidents(complaints: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Incidents of each category and month reported so far, and how many to expect once all reports are in.
+
+    Chain ladder: of the incidents that are at least k months old, the growth in
+    the k-th month after the offence tells how much younger months still have to
+    grow. With lag the months until the report and age those until the latest
+    one, an incident counts as known before month k of growth if lag < k <= age.
+    Running sums over lags and ages so give every growth factor without listing
+    the months that an incident has been known for.
+    """
+    reports = complaints.agg(F.min(_month("RPT_DT")).alias("first"), F.max(_month("RPT_DT")).alias("latest"))
+    codes = taxonomy.select(F.col("crimeID").alias("KY_CD"), F.col("newID").alias("crimeID"))
+    incidents = complaints.dropna(subset=["BORO_NM", "Latitude", "CMPLNT_FR_DT"]).join(codes, "KY_CD")
+    counts = incidents.groupBy("crimeID", _month("CMPLNT_FR_DT").alias("offence"), _month("RPT_DT").alias("report")).agg(
+        F.count("*").alias("n"))
+    # One row of bounds beside every count.
+    counts = counts.join(F.broadcast(reports), F.col("offence").between(F.col("first"), F.col("latest")))
+    lag, age = F.greatest(F.col("report") - F.col("offence"), F.lit(0)), F.col("latest") - F.col("offence")
+    none = F.lit(0).cast("long")
+    both = F.array(F.struct(lag.alias("k"), F.col("n").alias("late"), none.alias("aged")),
+                   F.struct(age.alias("k"), none.alias("late"), F.col("n").alias("aged")))
+    steps = counts.select("crimeID", "latest", F.inline(both)).groupBy("crimeID", "latest", "k").agg(
+        F.sum("late").alias("late"), F.sum("aged").alias("aged"))
+    by_step = Window.partitionBy("crimeID").orderBy("k")
+    known = F.sum(F.col("late") - F.col("aged")).over(by_step.rowsBetween(Window.unboundedPreceding, -1))
+    growth = steps.withColumn("known", known).withColumn(
+        "growth", F.when(F.col("known") > 0, 1 + F.col("late") / F.col("known")).otherwise(1.0))
+    to_come = F.coalesce(F.product("growth").over(by_step.rowsBetween(1, Window.unboundedFollowing)), F.lit(1.0))
+    month = F.col("latest") - F.col("k")
+    return growth.withColumn("to_come", to_come).where("aged > 0").select(
+        "crimeID", F.make_date(F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1)).alias("month"),
+        F.col("aged").alias("reported"), (F.col("aged") * F.col("to_come")).alias("expected"))

@@ -147,3 +147,35 @@ def sort_terms(terms: DataFrame) -> DataFrame:
     order = Window.orderBy("ZIPCode", "crimeID")
     return terms.select(F.row_number().over(order).cast("long").alias("position"),
                         "crimeID", "Weight", "X_n_i", "max_X_n", "min_X_n", "ZIPCode")
+
+
+#: Scores closer than this share a rank.
+SAME_SCORE = "1e-9D"
+
+
+def rank_robustness(incidents: DataFrame, taxonomy: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each scored ZIP's safety rank, and its best and worst one when one category's weight moves by one.
+
+    A weight enters the score linearly, so a ZIP's scores in all scenarios
+    follow from its own terms: the cells are counted and joined once, and only
+    ZIPs x categories rows are ranked.
+    """
+    weights = taxonomy.groupBy(F.col("newID").alias("crimeID")).agg(F.count("*").alias("m"), F.sum("Weight").alias("w"))
+    place = normalize(F.col("X_n_i"), F.col("min_X_n"), F.col("max_X_n"))
+    terms = with_bounds(cell_counts(incidents)).join(weights, "crimeID").withColumn("place", place)
+    zips = terms.join(areas.select("ZIPCode"), "ZIPCode", "left_semi").groupBy("ZIPCode").agg(
+        F.sum("m").alias("terms"), F.sum(F.col("place") * F.col("w")).alias("severity"),
+        F.map_from_entries(F.collect_list(F.struct("crimeID", F.col("place") * F.col("m")))).alias("shares"))
+    # One row that lists the scenarios: the base and two for each category.
+    scenarios = weights.select("crimeID", F.explode(F.array(F.lit(-1), F.lit(1))).alias("step")).agg(
+        F.concat(F.array(F.struct(F.lit(None).cast("int").alias("crimeID"), F.lit(0).alias("step"))),
+                 F.collect_list(F.struct("crimeID", "step"))).alias("scenarios"))
+    moved = F.coalesce(F.try_element_at("shares", F.coalesce("crimeID", F.lit(-1))), F.lit(0.0)) * F.col("step")
+    scores = zips.where("severity is not null").join(F.broadcast(scenarios)).select(
+        "ZIPCode", "terms", "severity", "shares", F.inline("scenarios")).select(
+        "ZIPCode", "crimeID", "step", (100 * (1 - (F.col("severity") + moved) / 10 / F.col("terms"))).alias("score"))
+    ahead = F.expr("count(*) OVER (PARTITION BY crimeID, step ORDER BY score DESC "
+                   f"RANGE BETWEEN UNBOUNDED PRECEDING AND {SAME_SCORE} PRECEDING)")
+    ranked = scores.withColumn("rank", (ahead + 1).cast("int"))
+    return ranked.groupBy("ZIPCode").agg(F.max(F.when(F.col("step") == 0, F.col("rank"))).alias("rank"),
+                                         F.min("rank").alias("best"), F.max("rank").alias("worst"))

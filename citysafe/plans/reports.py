@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from citysafe.functions.rings import coordinates_to_numbers
 from citysafe.functions.timeutil import utc_day
-from citysafe.operators import audits, boundaries, classify, geometry, locate, patterns, scoring, spatial, summaries
+from citysafe.operators import (audits, boundaries, classify, geometry, locate, patrols, patterns, scoring, spatial,
+                                summaries)
 from citysafe.session import scratch_path
 from citysafe.sources.tables import read_areas, read_table, register_views
 
@@ -492,3 +493,23 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recover_zip_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complaints at ZIP 0 only because of how their borough is spelt, with the ZIP they should get."""
     return locate.recover_zip_zero(_complaints(spark, tables_dir), read_areas(spark, tables_dir))
+
+
+def nowcast_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents of each category and month so far, and how many to expect once late reports are in."""
+    return patterns.nowcast_incidents(_complaints(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def rank_robustness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each ZIP's safety rank hangs on the severity weight of a single category."""
+    return scoring.rank_robustness(_history(spark, tables_dir), _taxonomy(spark, tables_dir), read_areas(spark, tables_dir))
+
+
+def patrol_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty patrol posts, each covering the most severe incidents not yet close to one."""
+    return patrols.patrol_posts(_complaints(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def release_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents as open data, each at the centre of a grid cell that stands for at least ten places."""
+    return patrols.release_incidents(_complaints(spark, tables_dir), _taxonomy(spark, tables_dir))
