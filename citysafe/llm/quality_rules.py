@@ -10,8 +10,11 @@ comes from the distances themselves: a high quantile of those of the language,
 plus a margin. Distances of short texts say little, so texts under a minimum
 length pass and do not count for the limit.
 
+Texts are read twice: once for the common words, and once for everything that is
+counted per text. References and distances come from the stored counts.
+
 Defined results: a null text has no words and fails the base rules; a missing
-language is a language of its own; an empty table gives an empty result.
+language is the same as an empty one; an empty table gives an empty result.
 Columns besides ``doc_id``, ``text`` and ``lang`` are ignored.
 """
 
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from citysafe.session import scratch_path
 from citysafe.sources.tables import read_table
 
-BLANKS = " \t\n\x0b\f\r"
+BLANKS = r" \t-\r"  # in a pattern's brackets, like the classes below
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
 MIN_WORDS = 20
@@ -36,9 +39,8 @@ WORD_MARGIN = 0.15
 MIN_CHARACTERS = 200  # for comparing characters
 MIN_DISTANCE_WORDS = 60  # for comparing words
 
-_LOWER = "abcdefghijklmnopqrstuvwxyz"
-#: Character classes of the histogram; all other characters are the last class.
-CLASSES = (_LOWER, _LOWER.upper(), "0123456789", ".,;:!?'\"()-", SYMBOLS)
+#: Character classes of the histogram after lower-case letters; all other characters are the last class.
+CLASSES = ("A-Z", "0-9", r".,;:!?'\"()\-", SYMBOLS)
 
 
 def _let(value: Column, use) -> Column:
@@ -47,7 +49,11 @@ def _let(value: Column, use) -> Column:
 
 
 def _without(text: Column | str, characters: str) -> Column:
-    return F.translate(text, characters, "")
+    return F.regexp_replace(text, f"[{characters}]+", "")
+
+
+def _words(text: Column | str) -> Column:
+    return F.array_remove(F.split(text, f"[{BLANKS}]+"), "")
 
 
 def _repeated_words(words: Column) -> Column:
@@ -73,80 +79,83 @@ def _repeated_words(words: Column) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Per document: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and its ``words``."""
-    spaced = F.translate("text", BLANKS, " " * len(BLANKS))
-    lines = F.filter(F.split("text", "\n"), lambda line: _without(line, BLANKS) != "")
-    counted = docs.select(
-        "doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", "lang", "text", F.filter(F.split(spaced, " "), lambda w: w != "").alias("words"),
-        F.length(_without("text", BLANKS)).alias("word_chars"),
-        (F.length("text") - F.length(_without("text", SYMBOLS))).alias("n_symbols"),
-        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))
-    return counted.select("*", F.size("words").alias("n_words"), _repeated_words(F.col("words")).alias("n_repeat_words"))
+    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and the histogram ``characters``."""
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
+    # Most characters are lower-case letters; what is left without them is short to count.
+    counted = docs.select("*", _words("text").alias("words"), _without("text", f"a-z{BLANKS}").alias("rest"),
+                          _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))
+    counted = counted.select("*", F.length(F.array_join("words", "")).alias("word_chars"),
+                             *[(F.length("rest") - F.length(_without("rest", c))).alias(f"class_{i}") for i, c in enumerate(CLASSES)])
+    known = [f"class_{i}" for i in range(len(CLASSES))]
+    characters = F.array(F.col("word_chars") - F.length("rest"), *known, F.length("rest") - sum(map(F.col, known)))
+    return counted.select(*docs.columns, F.size("words").alias("n_words"), "word_chars",
+                          F.col(known[CLASSES.index(SYMBOLS)]).alias("n_symbols"), "n_dup_lines",
+                          _repeated_words(F.col("words")).alias("n_repeat_words"), characters.alias("characters"))
 
 
-def _character_counts() -> Column:
-    known = [F.length("text") - F.length(_without("text", x)) for x in CLASSES]
-    return F.array(*known, F.length(_without("text", "".join(CLASSES) + BLANKS)))
+def _total(counts: Column | str) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("double"), lambda a, x: a + x)
 
 
 def _distance(counts: Column, reference: Column) -> Column:
     """Jensen-Shannon distance between a histogram of counts and shares that sum to one; 1 if there are no counts."""
-    total = F.aggregate(counts, F.lit(0).cast("double"), lambda a, x: a + x)
-
     def part(p: Column, q: Column) -> Column:
         middle = (p + q) / 2
         return F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0) + F.when(q > 0, q * F.log2(q / middle)).otherwise(0.0)
 
-    parts = _let(total, lambda t: F.aggregate(F.zip_with(counts, reference, lambda c, q: part(c / t, q)),
+    parts = _let(_total(counts), lambda t: F.aggregate(F.zip_with(counts, reference, lambda c, q: part(c / t, q)),
                                               F.lit(0).cast("double"), lambda a, x: a + x))
-    return F.when(total > 0, F.sqrt(F.greatest(F.lit(0.0), parts / 2))).otherwise(1.0)
-
-
-def language_references(docs: DataFrame) -> DataFrame:
-    """Per language: shares of the character classes, its most common short words, and their shares of all words.
-
-    The last share of ``word_shares`` is that of all other words. ``lang`` must not be null.
-    """
-    count = _character_counts()
-    sums = [F.sum(count[i]).cast("double") for i in range(len(CLASSES) + 1)]
-    spaced = F.lower(F.translate("text", BLANKS, " " * len(BLANKS)))
-    words = docs.select("lang", F.filter(F.split(spaced, " "), lambda w: w != "").alias("words"))
-    characters = docs.groupBy("lang").agg(F.array(*sums).alias("counts"))
-    characters = characters.select("lang", F.transform("counts", lambda c: c / F.greatest(F.lit(1.0), F.aggregate(
-        "counts", F.lit(0).cast("double"), lambda a, x: a + x))).alias("character_shares"))
-    totals = words.groupBy("lang").agg(F.sum(F.size("words")).alias("total"))
-    short = words.select("lang", F.explode(F.filter("words", lambda w: F.length(w) <= COMMON_LENGTH)).alias("word"))
-    ranked = short.groupBy("lang", "word").count().withColumn(
+    return F.when(_total(counts) > 0, F.sqrt(F.greatest(F.lit(0.0), parts / 2))).otherwise(1.0)
+
+
+def common_words(docs: DataFrame) -> DataFrame:
+    """The most common short words, ``common``, of each ``lang``."""
+    words = docs.select("lang", F.explode(_words(F.lower("text"))).alias("word")).where(F.length("word") <= COMMON_LENGTH)
+    ranked = words.groupBy("lang", "word").count().withColumn(
         "place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
-    common = (ranked.where(F.col("place") <= COMMON_WORDS).groupBy("lang")
-              .agg(F.array_sort(F.collect_list(F.struct("place", "word", "count"))).alias("top")))
-    joined = characters.join(totals, "lang").join(common, "lang", "left")
-    shares = F.transform("top", lambda x: x["count"] / F.col("total"))
-    return joined.select("lang", "character_shares", F.col("top.word").alias("common"), F.concat(shares, F.array(
-        1 - F.aggregate(shares, F.lit(0).cast("double"), lambda a, x: a + x))).alias("word_shares"))
+    return ranked.where(F.col("place") <= COMMON_WORDS).groupBy("lang").agg(
+        F.array_sort(F.collect_list(F.struct("place", "word"))).alias("top")).select("lang", F.col("top.word").alias("common"))
+
+
+def _occurrences(words: Column) -> Column:
+    """How often each of ``words`` occurs in the text."""
+    # Two blanks between words give each word blanks of its own, so that neighbours can both be found.
+    padded = F.regexp_replace(F.concat(F.lit(" "), F.lower("text"), F.lit(" ")), f"[{BLANKS}]+", "  ")
+    return _let(F.struct(padded.alias("text"), F.length(padded).alias("length")), lambda whole: F.transform(words, lambda w: (
+        (whole["length"] - F.length(F.replace(whole["text"], F.concat(F.lit(" "), w, F.lit(" ")), F.lit("")))) / (F.length(w) + 2))))
+
+
+def language_references(rows: DataFrame) -> DataFrame:
+    """Per language: the shares of its character classes, and of its common words and all others, over all counted texts."""
+    def sums(column: str, size: int) -> Column:
+        return F.array(*[F.sum(F.get(column, i)).cast("double") for i in range(size)])
+
+    summed = rows.groupBy("lang").agg(sums("characters", len(CLASSES) + 2).alias("characters"),
+                                      F.filter(sums("common_counts", COMMON_WORDS), lambda x: x.isNotNull()).alias("common"),
+                                      F.sum("n_words").alias("n_words"))
+    everything = F.greatest(F.lit(1.0), _total("characters"))
+    shares = F.transform("common", lambda c: c / F.col("n_words"))
+    return summed.select("lang", F.transform("characters", lambda c: c / everything).alias("character_shares"), F.when(
+        F.size("common") > 0, F.concat(shares, F.array(1 - _total(shares)))).alias("word_shares"))
 
 
 def judge_rules(docs: DataFrame) -> DataFrame:
     """Statistics, both distances, ``base_failed`` and ``kept`` for every document."""
-    docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
+    spark = docs.sparkSession
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("lang"))
     # One row per language.
-    rows = text_statistics(docs).join(F.broadcast(language_references(docs)), "lang", "left")
-    # Two blanks between words give each word blanks of its own, so that neighbours can both be found.
-    padded = F.concat(F.lit(" "), F.lower(F.array_join("words", "  ")), F.lit(" "))
-    found = _let(padded, lambda text: F.transform("common", lambda w: (
-        (F.length(text) - F.length(F.replace(text, F.concat(F.lit(" "), w, F.lit(" ")), F.lit("")))) / (F.length(w) + 2))))
-    word_counts = _let(found, lambda x: F.concat(x, F.array(
-        F.col("n_words") - F.aggregate(x, F.lit(0).cast("double"), lambda a, y: a + y))))
-    rows = rows.select("*", _distance(_character_counts(), F.col("character_shares")).alias("character_distance"),
-                       _distance(word_counts, F.col("word_shares")).alias("word_distance"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    counted = text_statistics(docs.join(F.broadcast(common_words(docs)), "lang", "left"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    # Stored, so that the limits do not take a second pass over the texts.
-    path = scratch_path(docs.sparkSession, "rule-statistics")
-    rows.select("doc_id", "lang", *(F.col(c).cast("long").alias(c) for c in counts), failed.alias("base_failed"),
-                "character_distance", "word_distance").write.parquet(path)
-    rows = docs.sparkSession.read.parquet(path)
+    path = scratch_path(spark, "rule-statistics")
+    counted.select("doc_id", "lang", *(F.col(c).cast("long").alias(c) for c in counts), "characters",
+                   _occurrences(F.col("common")).alias("common_counts")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    word_counts = F.concat("common_counts", F.array(F.col("n_words") - _total("common_counts")))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    rows = rows.join(F.broadcast(language_references(rows)), "lang", "left").select(
+        "doc_id", "lang", *counts, failed.alias("base_failed"),
+        _distance(F.col("characters"), F.col("character_shares")).alias("character_distance"),
+        _distance(word_counts, F.col("word_shares")).alias("word_distance"))
     comparable = ~F.col("base_failed") & (F.col("n_words") >= MIN_DISTANCE_WORDS)
     limits = rows.where(comparable).groupBy("lang").agg(
         (F.percentile_approx("word_distance", WORD_QUANTILE, 10_000) + WORD_MARGIN).alias("max_word_distance"))
