@@ -144,9 +144,12 @@ def judge_windows(docs: DataFrame, spans: DataFrame, units, window: int, earlier
 
 def with_spans(docs: DataFrame, spans: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
     """Each document with the arrays ``first`` and ``last`` of its spans, null where it has none, and ``columns``."""
-    wanted = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    # Both ends in one number take a quarter of the room that a struct takes in the exchange.
+    ends = F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("last").cast("long"))
+    wanted = spans.groupBy("doc_id").agg(F.collect_list(ends).alias("spans"))
     return (docs.select("doc_id", "text", *columns).join(wanted, "doc_id", "left")
-            .select("doc_id", "text", "spans.first", "spans.last", *columns))
+            .select("doc_id", "text", F.transform("spans", lambda x: F.shiftright(x, 32).cast("int")).alias("first"),
+                    F.transform("spans", lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")).alias("last"), *columns))
 
 
 def covered_units(first: pa.Array, last: pa.Array, n_texts: int, offsets: np.ndarray, window: int) -> np.ndarray:

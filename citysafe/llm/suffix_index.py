@@ -111,10 +111,12 @@ def repeats(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED_BYTES,
     spark = docs.sparkSession
     index = SuffixIndex(spark, window, seed, earlier_only)
     matches = scratch_path(spark, "suffix-matches")
-    for batch in range(batches):
-        part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch)
-        index.add(part).write.mode("append").parquet(matches)
-    index.close()
+    try:
+        for batch in range(batches):
+            part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch)
+            index.add(part).write.mode("append").parquet(matches)
+    finally:
+        index.close()
     # A suffix can match in several scans; its row counts once.
     runs = judge_runs(spark.read.parquet(matches).distinct(), earlier_only)
     path = scratch_path(spark, "suffix-runs")
