@@ -109,20 +109,21 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> Toxic
                               ["bucket", "clean", "toxic"])
 
     counts = (texts.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket")
-              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("bucket = -1 or clean + toxic >= 5").toPandas())
-    size = counts[counts["bucket"] == -1]
+              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("bucket = -1 or clean + toxic >= 5").toArrow())
+    buckets, clean, toxic = (counts.column(c).to_numpy() for c in ("bucket", "clean", "toxic"))
+    size = buckets == -1
+    n_clean, n_toxic = float(clean[size].sum()), float(toxic[size].sum())
     weights = np.zeros(BUCKETS, np.float64)
-    if not len(size) or not size["clean"].iloc[0] or not size["toxic"].iloc[0]:
+    if not n_clean or not n_toxic:
         return ToxicityModel(weights, -np.inf)
-    n_clean, n_toxic = float(size["clean"].iloc[0]), float(size["toxic"].iloc[0])
-    counts = counts[counts["bucket"] >= 0]
-    clean, toxic = counts["clean"].to_numpy(float), counts["toxic"].to_numpy(float)
+    buckets, clean, toxic = (x[~size] for x in (buckets, clean, toxic))
     share = (clean + toxic) / (n_clean + n_toxic)
     deviation = np.sqrt(share * (1 - share) * (1 / n_clean + 1 / n_toxic)) + 1e-12
     telling = np.abs(toxic / n_toxic - clean / n_clean) > MIN_DEVIATIONS * deviation
     ratio = np.zeros(BUCKETS)
-    ratio[counts["bucket"].to_numpy()[telling]] = np.log(
+    ratio[buckets[telling]] = np.log(
         ((toxic + 1) / (n_toxic + 2)) / ((clean + 1) / (n_clean + 2)))[telling]
+    del counts, buckets, clean, toxic, share, deviation, telling
     keep = ratio != 0
     number = (np.cumsum(keep) - 1).astype(np.int32)
 
