@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citysafe.llm.pieces import take
 from citysafe.llm.textblocks import Block, owner, text_blocks
 from citysafe.sources.tables import read_table
 
 LENGTHS = (4, 6, 8)
 BUCKETS = 1 << 20
 MAX_TEXTS = 40_000
-STEP_ENTRIES = 1 << 20  # that a step of the regression handles at once
+STEP_ENTRIES = 1 << 20  # features that a step of the regression learns from
 MIN_DEVIATIONS = 5.0
 TOXIC_FROM = 0.3
 
@@ -67,25 +68,29 @@ class ToxicityModel:
             return 1 / (1 + np.exp(-total))
 
 
-def _regression(rows: np.ndarray, columns: np.ndarray, scale: np.ndarray, labels: np.ndarray,
-                rounds: int = 400, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression by gradient descent with adaptive steps.
+def _regression(features: np.ndarray, starts: np.ndarray, scale: np.ndarray, labels: np.ndarray,
+                steps: int = 400, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Logistic regression by gradient descent with adaptive, shrinking steps.
 
-    Entry i says that row ``rows[i]`` has the feature ``columns[i]``, whose value is always ``scale[columns[i]]``.
+    Text i has the features ``features[starts[i]:starts[i + 1]]``; the value of feature f is always ``scale[f]``.
+    A step learns from about ``STEP_ENTRIES`` of them: from all texts if these are few, or else from the
+    next ones of a random order, so that the time doesn't grow with the number of texts.
     """
-    size, parts = len(scale), [slice(i, i + STEP_ENTRIES) for i in range(0, len(rows), STEP_ENTRIES)]
-    weights, slope, spread = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
-    for i in range(1, rounds + 1):
-        scaled, total = weights[:-1] * scale, np.full(len(labels), weights[-1])
-        for part in parts:
-            total += np.bincount(rows[part], scaled[columns[part]], len(labels))
-        error = (1 / (1 + np.exp(-total)) - labels) / len(labels)
-        gradient = np.append(decay * weights[:-1], error.sum())
-        for part in parts:
-            gradient[:-1] += scale * np.bincount(columns[part], error[rows[part]], size)
+    texts, random = len(labels), np.random.default_rng(0)
+    share = max(1, min(texts, STEP_ENTRIES * texts // max(1, len(features))))
+    weights, slope, spread = np.zeros(len(scale) + 1), np.zeros(len(scale) + 1), np.zeros(len(scale) + 1)
+    order = np.zeros(0, np.int64)
+    for i in range(1, steps + 1):
+        if len(order) < share:
+            order = np.append(order, random.permutation(texts))
+        chosen, order = order[:share], order[share:]
+        held, rows = take(features, starts, chosen), np.repeat(np.arange(share), np.diff(starts)[chosen])
+        total = np.bincount(rows, (weights[:-1] * scale)[held], share) + weights[-1]
+        error = (1 / (1 + np.exp(-np.clip(total, -500, 500))) - labels[chosen]) / share
+        gradient = np.append(decay * weights[:-1] + scale * np.bincount(held, error[rows], len(scale)), error.sum())
         slope = 0.9 * slope + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
-        weights -= 0.1 * (slope / (1 - 0.9**i)) / (np.sqrt(spread / (1 - 0.99**i)) + 1e-9)
+        weights -= 0.1 * (1 - (i - 1) / steps) * (slope / (1 - 0.9**i)) / (np.sqrt(spread / (1 - 0.99**i)) + 1e-9)
     return weights[:-1], float(weights[-1])
 
 
@@ -135,11 +140,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> Toxic
                 yield pa.record_batch([pa.ListArray.from_arrays(pa.array(ends), pa.array(number[bucket])),
                                        batch.column(1)[block.first: block.last]], ["features", "toxic"])
 
-    # The driver holds two 32-bit numbers for each feature of each text that is learned from.
-    rows = texts.mapInArrow(collect, "features array<int>, toxic double").toArrow().combine_chunks()
-    features = rows.column("features").combine_chunks()
-    owners = np.repeat(np.arange(len(features), dtype=np.int32), np.asarray(features.value_lengths()))
-    learned, bias = _regression(owners, np.asarray(features.flatten()), ratio[keep], np.asarray(rows.column("toxic")))
+    # The driver holds one 32-bit number for each feature of each text that is learned from.
+    batches = texts.mapInArrow(collect, "features array<int>, toxic double").toArrow().to_batches()
+    labels = np.concatenate([batch.column(1).to_numpy() for batch in batches])
+    starts = np.append(0, np.cumsum(np.concatenate([batch.column(0).value_lengths().to_numpy() for batch in batches]), dtype=np.int64))
+    features, at = np.empty(starts[-1], np.int32), 0
+    for i, batch in enumerate(batches):
+        part, batches[i] = batch.column(0).flatten().to_numpy(), None
+        features[at: at + len(part)], at = part, at + len(part)
+    learned, bias = _regression(features, starts, ratio[keep], labels)
     weights[keep] = learned
     return ToxicityModel(weights * ratio, bias)
 
