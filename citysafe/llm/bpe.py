@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysafe.llm.pieces import SPLIT_PATTERN, PartIndex, binary_column, take, text_slices
+from citysafe.llm.textblocks import distinct
 from citysafe.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -84,7 +85,7 @@ class MergeReplay:
         index(np.arange(len(symbol)))
         while waiting:
             rank = heapq.heappop(waiting)
-            at = np.unique(np.concatenate(places.pop(rank)))
+            at = distinct(np.concatenate(places.pop(rank)))
             at = at[current[at] == rank]
             if not len(at):
                 continue
@@ -96,7 +97,7 @@ class MergeReplay:
             following = after[gone]
             symbol[at], symbol[gone], current[gone] = rank, _GAP - 1, -1
             after[at], before[following] = following, at
-            touched = np.unique(np.concatenate([before[at], at]))
+            touched = distinct(np.concatenate([before[at], at]))
             current[touched] = self._rank(symbol[touched], symbol[after[touched]])
             index(touched)
         left = symbol >= 0

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysafe.llm.textblocks import Block, owner, text_blocks
+from citysafe.llm.textblocks import Block, numbered, owner, text_blocks
 from citysafe.session import scratch_path
 from citysafe.sources.tables import read_table
 
@@ -68,9 +68,9 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
             half = batch.column(1).to_numpy()
             for block in text_blocks(batch.column(0)):
                 found, text = packed_grams(block, order)
-                found, at = np.unique(found, return_inverse=True)
+                found, at = numbered(found)
                 own = [np.bincount(at, half[block.first + text] == i, len(found)) for i in (0, 1)]
-                grams, at = np.unique(np.concatenate([grams, found]), return_inverse=True)
+                grams, at = numbered(np.concatenate([grams, found]))
                 counts = [np.bincount(at, np.concatenate(x), len(grams)).astype(np.int64) for x in zip(counts, own)]
         yield pa.record_batch([pa.array(grams), *map(pa.array, counts)], ["gram", "n_0", "n_1"])
 
@@ -149,7 +149,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, order: int = ORDER) -> Dat
             for batch in batches:
                 for block in text_blocks(batch.column(1)):
                     found, text = packed_grams(block, order)
-                    found, at = np.unique(found, return_inverse=True)
+                    found, at = numbered(found)
                     near = np.minimum(np.searchsorted(grams, found), max(0, len(grams) - 1))
                     values = [np.where(grams[near] == found, x[near], 0.0) if len(grams) else np.zeros(len(found)) for x in logp]
                     totals = [np.bincount(text, x[at], block.last - block.first) for x in values]

@@ -127,6 +127,26 @@ def owner(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; sorting is several times faster here than the hash table of ``numpy.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of an array of integers from 0, and each element's place among them."""
+    bits = len(values).bit_length()
+    if not len(values) or int(values.max()) >> (63 - bits):
+        return np.unique(values, return_inverse=True)
+    # A value and its position share one number, which sorts faster than positions by value.
+    both = np.sort(values << bits | np.arange(len(values)))
+    values, position = both >> bits, both & ((1 << bits) - 1)
+    new = np.append(True, values[1:] != values[:-1])
+    place = np.empty(len(values), np.int64)
+    place[position] = np.cumsum(new) - 1
+    return values[new], place
+
+
 @dataclass
 class Runs:
     """Consecutive windows that share an anchor: text, first and last window start, anchor and context hashes."""

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysafe.llm.pieces import take
-from citysafe.llm.textblocks import Block, owner, text_blocks
+from citysafe.llm.textblocks import Block, distinct, owner, text_blocks
 from citysafe.sources.tables import read_table
 
 LENGTHS = (4, 6, 8)
@@ -40,17 +40,16 @@ def _features(block: Block, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = block.data.astype(np.uint64)
     data[(data >= 65) & (data <= 90)] += np.uint64(32)
     text, found = owner(block.offsets), []
-    for length in LENGTHS:
+    gram = np.zeros(len(data), np.uint64)
+    for length in range(1, min(max(LENGTHS), len(data)) + 1):
         size = len(data) - length + 1
-        if size <= 0:
+        gram = (gram[:size] << np.uint64(8)) | data[length - 1:]
+        if length not in LENGTHS:
             continue
-        gram = np.zeros(size, np.uint64)
-        for i in range(length):
-            gram = (gram << np.uint64(8)) | data[i: i + size]
         bucket = ((gram + np.uint64(length)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
         hit = np.flatnonzero(keep[bucket] & (text[:size] == text[length - 1:]))
         found.append(text[hit] * BUCKETS + bucket[hit])
-    pairs = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    pairs = distinct(np.concatenate(found)) if found else np.zeros(0, np.int64)
     return pairs // BUCKETS, pairs % BUCKETS
 
 
