@@ -8,8 +8,14 @@ rows) and do the geometric work there.
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,26 +64,66 @@ def refit_points(complaints: DataFrame, areas: DataFrame) -> DataFrame:
             .groupBy(COMPLAINT_KEY, "Latitude", "Longitude").agg(F.count(F.lit(1)).alias("w")))
 
 
-CANDIDATE_SCHEMA = ("BoroughKey string, candidates array<struct<ord:int, ZIPCode:int, "
-                    "Latitude:double, Longitude:double, Neighborhood:string>>")
+#: Height in degrees of the strips in which points are sorted, so that a block of them covers a small area.
+STRIP = 1 / 32
+#: Slack in degrees for distances that are compared before points are measured one by one.
+ROUNDING = 1e-9
 
 
-def _candidate_rows(centres: list[dict]) -> list[tuple]:
-    """Per-borough candidate arrays (sorted by ``ord``) built from driver-side centres."""
-    by_key: dict[str, list] = {}
-    for c in sorted(centres, key=lambda c: c["ord"]):
-        by_key.setdefault(c["BoroughKey"], []).append(
-            (c["ord"], c["ZIPCode"], c["Latitude"], c["Longitude"], c["Neighborhood"]))
-    return list(by_key.items())
+def _packed_points(points: DataFrame) -> DataFrame:
+    """Weighted points in blocks of neighbours of one borough, as bytes, so that every round reads them as arrays."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch.column(0)) if batch.num_rows else None
+            first = 0
+            for key, last in zip(runs.values, runs.run_ends) if runs else ():
+                block = batch.slice(first, last.as_py() - first)
+                first = last.as_py()
+                yield pa.record_batch([pa.array([key.as_py()]), *[
+                    pa.array([column.to_numpy(zero_copy_only=False).astype(float).tobytes()], pa.binary())
+                    for column in block.columns[1:]]], ["key", "lat", "lon", "w"])
 
+    return (points.select(COMPLAINT_KEY, "Latitude", "Longitude", "w")
+            .sortWithinPartitions(COMPLAINT_KEY, F.floor(F.col("Latitude") / STRIP), "Longitude")
+            .mapInArrow(task, "key string, lat binary, lon binary, w binary"))
 
-def _with_assignment(points: DataFrame, cands: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: the ``ord`` of each point's nearest centre of its borough."""
-    cands = cands.withColumnRenamed("BoroughKey", f"_{name}_key")
-    # The centres come from the driver, one per ZIP.
-    joined = points.join(F.broadcast(cands), points[COMPLAINT_KEY] == cands[f"_{name}_key"], "inner")
-    best = nearest_candidate(F.col("candidates"), F.col("Latitude"), F.col("Longitude"))
-    return joined.withColumn(name, best["ord"]).drop("candidates", f"_{name}_key")
+
+def _nearest_centre(lat: np.ndarray, lon: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per point, the position of its nearest centre; the first one if several are, or if no distance is a number.
+
+    A centre is skipped if the whole block of points lies nearer to another one.
+    """
+    low, high = np.array([lat.min(), lon.min()]), np.array([lat.max(), lon.max()])
+    closest = np.hypot(*np.maximum(np.maximum(low - centres, centres - high), 0).T)
+    farthest = np.hypot(*np.maximum(np.abs(centres - low), np.abs(centres - high)).T)
+    nearest, least = np.zeros(len(lat), np.int32), np.full(len(lat), np.inf)
+    for i in np.flatnonzero(~(closest > farthest.min() + ROUNDING)):
+        d_lat, d_lon = lat - centres[i, 0], lon - centres[i, 1]
+        distance = np.sqrt(d_lat * d_lat + d_lon * d_lon)
+        closer = distance < least
+        np.copyto(nearest, i, where=closer)
+        np.copyto(least, distance, where=closer)
+    return nearest
+
+
+def _assigned(points: DataFrame, centres: dict[str, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Per task and centre: weight and weighted sums of the points nearest to it, and a digest of the whole assignment."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {key: np.zeros((3, len(ords))) for key, (ords, _) in centres.items()}
+        digest = hashlib.blake2b(str(TaskContext.get().partitionId()).encode(), digest_size=8)
+        for batch in batches:
+            for key, *block in zip(*[column.to_pylist() for column in batch.columns]):
+                lat, lon, w = map(np.frombuffer, block)
+                nearest = _nearest_centre(lat, lon, centres[key][1])
+                digest.update(nearest)
+                sums[key] += [np.bincount(nearest, values, sums[key].shape[1]) for values in (w, lat * w, lon * w)]
+        mark = int.from_bytes(digest.digest(), "little", signed=True)
+        for key, (w, lat, lon) in sums.items():
+            used = np.flatnonzero(w)
+            yield pa.record_batch([pa.array(centres[key][0][used], pa.int32()), pa.array(w[used]), pa.array(lat[used]),
+                                   pa.array(lon[used]), pa.array(np.full(len(used), mark))], ["ord", "w", "lat", "lon", "mark"])
+
+    return points.mapInArrow(task, "ord int, w double, lat double, lon double, mark long")
 
 
 def centroid_refit(complaints: DataFrame, areas: DataFrame, max_rounds: int = 50) -> DataFrame:
@@ -89,44 +135,36 @@ def centroid_refit(complaints: DataFrame, areas: DataFrame, max_rounds: int = 50
     keep it without points; stop when no assignment changes or after
     ``max_rounds``.
 
-    Points are reduced once to distinct weighted points and checkpointed.
-    A round is one distributed job: every point is assigned to its nearest
-    current centre (a broadcast candidate join, no shuffle of points) and
-    one aggregation per centre returns the new mean, the weight and a
-    fingerprint of the assigned point set (count and XOR of point hashes,
-    both independent of row order). Equal fingerprints for every centre mean
-    no assignment changed. As in k-means, only the centres (one row per
-    ZIP) come back to the driver, which starts the next round from them.
+    Points are reduced once to distinct weighted points, packed into arrays
+    and checkpointed. A round is one distributed job without a shuffle of
+    points: each task measures its arrays against the current centres and
+    returns one row of sums per centre, with a digest of its assignment. The
+    blocks keep their order, so equal digests mean that no assignment changed.
+    As in k-means, only the centres (one row per ZIP) come back to the
+    driver, which starts the next round from them.
     """
     spark = complaints.sparkSession
     checkpoint_root(spark)
-    # Points are reused every round, so they are spread over all cores once
-    # (adaptive execution may have packed a small set into few partitions).
-    points = (refit_points(complaints, areas)
-              .withColumn("_h", F.xxhash64(COMPLAINT_KEY, "Latitude", "Longitude"))
-              .repartition(spark.sparkContext.defaultParallelism, "_h")
-              .checkpoint(eager=True))
-    start = areas.select("ord", "ZIPCode", "BoroughKey", "Neighborhood", "Latitude", "Longitude")
-    centres = [r.asDict() for r in start.collect()]
-    last_prints = None
+    points = _packed_points(refit_points(complaints, areas)).checkpoint(eager=True)
+    start = areas.select("ord", "ZIPCode", "BoroughKey", "Latitude", "Longitude").orderBy("ord").collect()
+    place = {r["ord"]: (r["Latitude"], r["Longitude"]) for r in start}
+    by_key: dict[str, list[int]] = {}
+    for r in start:
+        by_key.setdefault(r["BoroughKey"], []).append(r["ord"])
+    last_marks = None
     weights: dict[int, int] = {}
     for _ in range(max_rounds):
-        cands = spark.createDataFrame(_candidate_rows(centres), CANDIDATE_SCHEMA)
-        rows = _with_assignment(points, cands, "a")
-        stats = rows.groupBy("a").agg(
-            (F.sum(F.col("Latitude") * F.col("w")) / F.sum("w")).alias("lat"),
-            (F.sum(F.col("Longitude") * F.col("w")) / F.sum("w")).alias("lon"),
-            F.sum("w").alias("w"), F.count(F.lit(1)).alias("n"),
-            F.bit_xor("_h").alias("x")).collect()
-        by_ord = {r["a"]: r for r in stats}
-        weights = {o: r["w"] for o, r in by_ord.items()}
-        prints = {o: (r["n"], r["x"]) for o, r in by_ord.items()}
-        centres = [{**c, "Latitude": by_ord[c["ord"]]["lat"], "Longitude": by_ord[c["ord"]]["lon"]}
-                   if c["ord"] in by_ord else c for c in centres]
-        if prints == last_prints:
+        centres = {key: (np.array(ords), np.array([place[o] for o in ords])) for key, ords in by_key.items()}
+        stats = _assigned(points, centres).groupBy("ord").agg(
+            F.sum("w").alias("w"), (F.sum("lat") / F.sum("w")).alias("lat"), (F.sum("lon") / F.sum("w")).alias("lon"),
+            F.bit_xor("mark").alias("mark")).collect()
+        weights = {r["ord"]: int(r["w"]) for r in stats}
+        marks = {r["ord"]: r["mark"] for r in stats}
+        place |= {r["ord"]: (r["lat"], r["lon"]) for r in stats}
+        if marks == last_marks:
             break
-        last_prints = prints
-    final = [(c["ZIPCode"], c["Latitude"], c["Longitude"], int(weights.get(c["ord"], 0))) for c in centres]
+        last_marks = marks
+    final = [(r["ZIPCode"], *place[r["ord"]], weights.get(r["ord"], 0)) for r in start]
     return spark.createDataFrame(final, "ZIPCode int, Latitude double, Longitude double, points long")
 
 

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,21 @@ def test_centroid_refit_matches_python_lloyd(spark):
         assert g["points"] == weights.get(i, 0)
 
 
+def test_refit_measures_blocks_of_points(spark):
+    rng = np.random.default_rng(3)
+    rows = [(key, y / 64, x / 64, 2) for key in ("NORTH", "SOUTH") for y, x in rng.integers(0, 200, (1500, 2)).tolist()]
+    df = spark.createDataFrame(rows + [("SOUTH", float("nan"), 0.0, 1)], "BORO_NM string, Latitude double, Longitude double, w long")
+    blocks = spatial._packed_points(df.coalesce(1)).collect()
+    assert [b.key for b in blocks] == ["NORTH", "SOUTH"] and sum(len(b.lat) for b in blocks) == 3001 * 8
+    centres = rng.integers(0, 100, (60, 2)) / 32
+    for b in blocks:
+        lat, lon = np.frombuffer(b.lat), np.frombuffer(b.lon)
+        for part in (slice(None), slice(0, 40), slice(200, 230)):
+            y, x = lat[part, None] - centres[:, 0], lon[part, None] - centres[:, 1]
+            # Ties, and points without a distance, go to the first centre.
+            assert (spatial._nearest_centre(lat[part], lon[part], centres) == np.sqrt(y * y + x * x).argmin(1)).all()
+
+
 def test_hotspot_finds_dense_blob(spark):
     # Made-up points: a dense 3x3-cell blob plus scattered singles.
     blob = [(40.0 + (i % 30) * 0.0005, -70.0 + (i // 30) * 0.0005) for i in range(900)]
