@@ -6,13 +6,14 @@ that an older version which arrives late doesn't bring the incident back. The
 result depends on the rows delivered alone, so a delivery that failed partway
 is simply applied again.
 
-Rows lie in parts by complaint number. Numbers grow over time, so a delivery
-touches few parts, and only those are read and rewritten.
+A few revisions in a delivery may concern numbers of any age. So a delivery is
+added beside what is stored, and readers take the greatest version: its cost
+depends on its own size, not on the table's. ``compact`` writes the table anew
+without the versions that were replaced. Rows lie in parts by complaint number.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,6 @@ def apply_delivery(delivery: DataFrame, areas: DataFrame, taxonomy: DataFrame, p
     ``strategy`` is how complaints are placed; an index of the centroids pays
     off from some hundred thousand rows per delivery.
     """
-    spark = delivery.sparkSession
     codes = taxonomy.select(F.col("crimeID").alias("KY_CD"), F.col("newID").alias("crimeID"))
     part = F.expr(f"CMPLNT_NUM div {numbers_per_part:d}")
     newest = _newest(delivery.select("CMPLNT_NUM", *VERSION, part.alias("part"), F.lit(None).cast("int").alias("crimeID"),
@@ -47,18 +47,19 @@ def apply_delivery(delivery: DataFrame, areas: DataFrame, taxonomy: DataFrame, p
     complete = F.col("BORO_NM").isNotNull() & F.col("Latitude").isNotNull()
     arrived = found.withColumn("crimeID", F.when(complete, F.col("crimeID"))).select(
         "CMPLNT_NUM", *VERSION, "crimeID", "ZIPCode", "part")
-    try:
-        # One number per part of the delivery, so that the scan skips the others.
-        touched = [row.part for row in delivery.select(part.alias("part")).distinct().collect()]
-        arrived = arrived.unionByName(spark.read.schema(_SCHEMA).parquet(path).where(F.col("part").isin(touched)))
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-    (_newest(arrived).repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("part").parquet(path))
+    _store(arrived, path)
+
+
+def _store(rows: DataFrame, path: str) -> None:
+    rows.repartition("part").write.mode("append").partitionBy("part").parquet(path)
+
+
+def compact(spark: SparkSession, path: str, target: str) -> None:
+    """Write the table under ``path`` to the new folder ``target``, with one version of each number."""
+    _store(_newest(spark.read.schema(_SCHEMA).parquet(path)), target)
 
 
 def read_incidents(spark: SparkSession, path: str) -> DataFrame:
     """The current incident of every complaint number that has one."""
-    table = spark.read.schema(_SCHEMA).parquet(path)
+    table = _newest(spark.read.schema(_SCHEMA).parquet(path))
     return table.where("crimeID is not null").select("CMPLNT_NUM", "RPT_DT", "crimeID", "Latitude", "Longitude", "ZIPCode")

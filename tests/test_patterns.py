@@ -1,6 +1,7 @@
 """Near repeats, surges, forecasts, maintained incidents and inferred CSV types on rows made up for the test."""
 
 import datetime as dt
+import glob
 import random
 
 import pytest
@@ -99,6 +100,24 @@ def test_deliveries_in_any_order_give_one_current_incident(spark, scratch):
         assert all((r.ZIPCode == 0) == (r.Longitude is None or newest[r.CMPLNT_NUM][1][3] == "North") for r in found)
 
 
+def test_a_delivery_leaves_what_is_stored_alone(spark, scratch):
+    schema = "CMPLNT_NUM long, RPT_DT timestamp, KY_CD int, BORO_NM string, Latitude double, Longitude double"
+    rows = [(i, START, 1, "NORTH", 0.0, 0.5) for i in range(40)]
+    revised = [(7, START + dt.timedelta(days=1), 3, "NORTH", 0.0, 0.5), (8, START + dt.timedelta(days=1), 99, "NORTH", 0.0, 0.5)]
+    table, smaller = f"{scratch}/incidents", f"{scratch}/compact"
+    stored = set()
+    for part in (rows, revised, rows):
+        incident_table.apply_delivery(spark.createDataFrame(part, schema), areas_df(spark), taxonomy_df(spark), table, 10)
+        files = set(glob.glob(f"{table}/part=*/*.parquet"))
+        assert stored < files
+        stored = files
+    incident_table.compact(spark, table, smaller)
+    assert spark.read.parquet(table).count() == 82 and spark.read.parquet(smaller).count() == 40
+    for path in (table, smaller):
+        found = {r.CMPLNT_NUM: r.crimeID for r in incident_table.read_incidents(spark, path).collect()}
+        assert found == {i: 20 if i == 7 else 10 for i in range(40) if i != 8}
+
+
 VALUES = {"a": ["1", "-07", "+2147483647"], "b": ["1", "2147483648", ""], "c": ["1", "9223372036854775808", "2e-3"],
           "d": ["2024-02-29T10:00:00Z", "2024-02-28T10:00:00.5Z", ""], "e": ["2024-02-30T10:00:00Z", "2024-02-28T10:00:00Z", ""],
           "f": ["1", " 2", "3"], "g": ["", "", ""], "h": ["(null)", "1", "2"], "i": [".5", "1.", "NaN"], "j": ["a,\"b\"", " x ", ""]}
