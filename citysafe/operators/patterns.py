@@ -9,10 +9,15 @@ from citysafe.functions.geo import planar_distance
 from citysafe.functions.timeutil import utc_day
 
 NEAR = 0.002  # degrees
+#: Just beyond it, so that rounding loses no neighbour.
+_REACH = NEAR * 1.001
 WITHIN_DAYS = 14
-#: Side of a grid cell whose points all lie near one another; points near a cell's are at most two cells away.
+_WITHIN = WITHIN_DAYS * 86_400_000_000  # microseconds
+#: Side of a grid cell whose points all lie near one another.
 CELL = 0.0014
-_SPAN = WITHIN_DAYS * 86_400_000_000  # microseconds
+#: Sides of a patch of space and time, in which incidents are looked for together.
+PATCH = 8 * CELL
+PATCH_TIME = 4 * _WITHIN
 
 BASELINE_WEEKS = 12
 LEAST_SURGE = 5
@@ -20,67 +25,56 @@ MONTHS_AVERAGED = (3, 6, 9, 12, 18, 24)
 MONTHS_TESTED = 6
 
 
-def _other(least: Column, greatest: Column, number: Column) -> Column:
-    """Whether a group of complaint numbers, known by its extremes, has one besides ``number``."""
-    return (least != number) | (greatest != number)
-
-
 def near_repeats(complaints: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per category: incidents, and how many of them follow another one close by within two weeks.
 
-    No pairs are listed. Rows that agree in point, time and number are counted
-    together first. Most repeats then show in their own grid cell, where
-    everything is near: there each time needs only the one before it. What is
-    left over in a cell lies more than two weeks apart, so only few rows look
-    for a partner in the cells around. Cells are cut into spans of two weeks,
-    each with a copy of the span before, so a busy address is spread over time.
+    No pairs are listed. Incidents are exchanged once, by patches of space and
+    time; those close to a patch, or up to two weeks before it, are copied into
+    it, so that all else happens inside a patch. Most repeats show in their own
+    grid cell, where everything is near: there each incident needs only the
+    latest earlier one with another number. What is left over in a cell lies
+    more than two weeks apart; only that looks through the whole patch.
     """
     codes = taxonomy.select(F.col("crimeID").alias("KY_CD"), F.col("newID").alias("crimeID"))
-    valid = complaints.dropna(subset=["BORO_NM", "Latitude", "Longitude", "CMPLNT_FR_DT"]).join(codes, "KY_CD")
-    places = ["crimeID", "Latitude", "Longitude", "t"]
-    incidents = valid.withColumn("t", F.unix_micros("CMPLNT_FR_DT")).groupBy(*places, "CMPLNT_NUM").agg(
-        F.count("*").alias("n")).withColumns({
-            "row": F.floor(F.col("Latitude") / CELL), "col": F.floor(F.col("Longitude") / CELL),
-            "span": F.floor(F.col("t") / _SPAN)})
-
-    cell = ["crimeID", "row", "col", "span"]
-    # Each incident can also be the earlier one for the next span; there it asks nothing itself.
-    twice = incidents.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("span", F.col("span") + F.col("later"))
-    in_order = Window.partitionBy(*cell).orderBy("t")
-    times = twice.groupBy(*cell, "t").agg(F.min("CMPLNT_NUM").alias("a"), F.max("CMPLNT_NUM").alias("b"))
-    before = {name: F.lag(name).over(in_order) for name in ("t", "a", "b")}
-    # A run is a stretch of times with one and the same number; ``run_t`` is the last time before it.
-    starts = before["a"].isNull() | (F.col("a") != F.col("b")) | (before["a"] != F.col("a")) | (before["b"] != F.col("a"))
-    times = times.withColumn("run_t", F.when(starts, F.coalesce(before["t"], F.lit(-(1 << 62))))).withColumn(
-        "run_t", F.last("run_t", ignorenulls=True).over(in_order))
-    times = times.select(*cell, "t", *[F.lag(c).over(in_order).alias(f"last_{c}") for c in ("t", "a", "b", "run_t")])
-    asked = incidents.join(times, [*cell, "t"])
-    last_other = F.when(_other(F.col("last_a"), F.col("last_b"), F.col("CMPLNT_NUM")), F.col("last_t")).otherwise(F.col("last_run_t"))
-    asked = asked.withColumn("near", F.coalesce(last_other >= F.col("t") - _SPAN, F.lit(False)))
-
-    around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
-                       for i in range(-2, 3) for j in range(-2, 3) if (i, j) != (0, 0)])
-
-    def gap(value: Column, index: Column) -> Column:
-        return F.greatest(index * CELL - value, value - (index + 1) * CELL, F.lit(0.0))
-
-    def reachable(step: Column) -> Column:
-        dy, dx = gap(F.col("Latitude"), F.col("row") + step["i"]), gap(F.col("Longitude"), F.col("col") + step["j"])
-        return dy * dy + dx * dx <= (NEAR * 1.001) ** 2
-
-    key = [*places, "CMPLNT_NUM"]
-    open_ones = asked.where("not near").withColumn("step", F.explode(F.filter(around, reachable))).select(
-        *key, "n", "span", (F.col("row") + F.col("step.i")).alias("row"), (F.col("col") + F.col("step.j")).alias("col"))
-    others = twice.groupBy(*cell, F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon"), F.col("t").alias("u")).agg(
-        F.min("CMPLNT_NUM").alias("a"), F.max("CMPLNT_NUM").alias("b"))
-    close = (planar_distance(F.col("Latitude"), F.col("Longitude"), F.col("lat"), F.col("lon")) <= NEAR)
-    matches = [open_ones[c] == others[c] for c in cell] + [
-        close, F.col("u") < F.col("t"), F.col("u") >= F.col("t") - _SPAN, _other(F.col("a"), F.col("b"), F.col("CMPLNT_NUM"))]
-    beyond = open_ones.join(others, matches, "left_semi").select(*key, "n").distinct()
-
-    own = asked.groupBy("crimeID").agg(F.sum("n").alias("incidents"), F.sum(F.when(F.col("near"), F.col("n")).otherwise(0)).alias("own"))
-    found = own.join(beyond.groupBy("crimeID").agg(F.sum("n").alias("beyond")), "crimeID", "left").na.fill(0, "beyond")
-    repeats = F.col("own") + F.col("beyond")
+    incidents = complaints.where("BORO_NM is not null").join(codes, "KY_CD").select(
+        "crimeID", F.col("Latitude").alias("y"), F.col("Longitude").alias("x"), F.unix_micros("CMPLNT_FR_DT").alias("t"),
+        F.col("CMPLNT_NUM").alias("number")).where("crimeID is not null and y is not null and x is not null and t is not null")
+
+    def patches(first: Column, last: Column, side: float) -> Column:
+        return F.explode(F.sequence(F.floor(first / side), F.floor(last / side)))
+
+    y, x, t, number = (F.col(c) for c in ("y", "x", "t", "number"))
+    patch = ["crimeID", "patch_y", "patch_x", "patch_t"]
+    around = (incidents.withColumn("patch_y", patches(y - _REACH, y + _REACH, PATCH))
+              .withColumn("patch_x", patches(x - _REACH, x + _REACH, PATCH))
+              .withColumn("patch_t", patches(t, t + _WITHIN, PATCH_TIME)).repartition(*patch))
+
+    # Incidents without a number follow none and are followed by none, so they have cells of their own.
+    cells = around.withColumns({"cell_y": F.when(number.isNotNull(), F.floor(y / CELL)), "cell_x": F.floor(x / CELL)})
+    cell = Window.partitionBy(*patch, "cell_y", "cell_x")
+    in_order = cell.orderBy("t", "number")
+    before = {c: F.lag(c).over(in_order) for c in ("t", "number")}
+    # The latest time with another number: that before the run of rows with this one.
+    cells = cells.withColumn("other_t", F.when(before["number"] != number, before["t"])).withColumn(
+        "other_t", F.last("other_t", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    cells = cells.withColumn("latest", F.max(F.struct("t", "number", "other_t")).over(
+        cell.orderBy("t").rangeBetween(Window.unboundedPreceding, -1)))
+    last_other = F.when(F.col("latest.number") != number, F.col("latest.t")).otherwise(F.col("latest.other_t"))
+    follows = F.coalesce(last_other >= t - _WITHIN, F.lit(False))
+
+    # Copies are there to be found and ask nothing themselves.
+    at_home = ((F.floor(y / PATCH) == F.col("patch_y")) & (F.floor(x / PATCH) == F.col("patch_x"))
+               & (F.floor(t / PATCH_TIME) == F.col("patch_t")))
+    left_over = cells.where(at_home & ~follows).groupBy(*patch, "y", "x", "t", "number").agg(F.count("*").alias("n"))
+    others = around.groupBy(*patch, y.alias("at_y"), x.alias("at_x"), t.alias("at_t")).agg(
+        F.min("number").alias("least"), F.max("number").alias("greatest"))
+    matches = [left_over[c] == others[c] for c in patch] + [
+        F.col("at_t") < t, F.col("at_t") >= t - _WITHIN, planar_distance(y, x, F.col("at_y"), F.col("at_x")) <= NEAR,
+        (F.col("least") != number) | (F.col("greatest") != number)]
+    alone = left_over.join(others, matches, "left_anti").groupBy(left_over["crimeID"]).agg(F.sum("n").alias("alone"))
+
+    found = incidents.groupBy("crimeID").agg(F.count("*").alias("incidents")).join(alone, "crimeID", "left").na.fill(0, "alone")
+    repeats = F.col("incidents") - F.col("alone")
     return found.select("crimeID", "incidents", repeats.alias("near_repeats"), (repeats / F.col("incidents")).alias("share"))
 
 

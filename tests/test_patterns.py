@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,20 @@ def test_near_repeats_around_a_busy_address(spark):
     assert {r.crimeID: r.share for r in doubled} == {c: k / n for c, (n, k) in want.items()}
 
 
+def test_near_repeats_exchange_incidents_once(spark, capsys):
+    schema = "CMPLNT_NUM long, CMPLNT_FR_DT timestamp, KY_CD int, BORO_NM string, Latitude double, Longitude double"
+    df = spark.createDataFrame([(i, START, 1, "NORTH", 5.0, 7.0) for i in range(9)], schema)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows which exchanges are shared
+    try:
+        patterns.near_repeats(df, taxonomy_df(spark)).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = [line for line in capsys.readouterr().out.splitlines() if "ReusedExchange" not in line]
+    keys = [found[1].split(",")[:-1] for line in lines if (found := re.search(r"Exchange hashpartitioning\((.*?)\)", line))]
+    # Exchanges by one key are those of counts per category and of offence codes.
+    assert sum(len(k) > 1 for k in keys) == 1
+
+
 def weekly(spark, counts):
     rows = [(10001, START + dt.timedelta(days=7 * week, hours=i % 100)) for week, n in enumerate(counts) for i in range(n)]
     return spark.createDataFrame(rows, "ZIPCode int, RPT_DT timestamp")
