@@ -98,6 +98,29 @@ def test_compaction_keeps_rows_and_one_header(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_compaction_deals_rows_over_tasks(spark, scratch, monkeypatch):
+    df = spark.createDataFrame([(i, 'a "b", c' if i % 3 else None) for i in range(40)], "id int, note string")
+    parts, merged, empty = (os.path.join(scratch, name) for name in ("parts", "merged", "empty"))
+    csv_io.write_csv(df.repartition(5), parts)
+    write, tasks = csv_io.write_csv, []
+
+    def recorded(rows, *args, **options):
+        if not rows.isEmpty():
+            tasks.append(rows.rdd.getNumPartitions())
+        write(rows, *args, **options)
+
+    monkeypatch.setattr(csv_io, "write_csv", recorded)
+    for _ in range(2):
+        csv_io.compact_csv(spark, parts, merged)
+    assert len(tasks) == 2 and min(tasks) > 1
+    assert sorted(os.listdir(scratch)) == ["merged", "parts"]
+    assert [name[:5] for name in sorted(os.listdir(merged)) if not name.startswith(".")] == ["_SUCC", "part-"]
+    back = csv_io.csv_reader(spark).schema(df.schema).csv(merged)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    csv_io.write_joined_csv(df.limit(0), empty)
+    assert [open(path).read() for path in glob.glob(f"{empty}/part-*")] == ["id,note\n"]
+
+
 @pytest.mark.parametrize("shards", [1, 3])
 def test_geojson_round_trip(spark, scratch, shards):
     report = spark.createDataFrame(
